@@ -1,10 +1,12 @@
-"""Equi-joins of facts to small lookup tables.
+"""Equi-joins of facts to lookup tables.
 
-No join here carries a broadcast hint: dimensions are read from catalogue files whose
-size Spark's planner checks against ``spark.sql.autoBroadcastJoinThreshold`` (and that
-adaptive execution re-checks at run time). A catalogue under the threshold is broadcast,
-a larger one falls back to a shuffled join, so nothing of unproven size is shipped to
-every executor. Only literal tables of a fixed number of rows are hinted.
+A lookup table is broadcast only after its size was checked: :func:`bounded` counts at
+most ``limit + 1`` of its rows (one small job, remembered per plan and input files) and
+hints a broadcast when the table is within the bound; a larger table is joined with a
+shuffle instead. The check matters because Spark estimates a dimension that is itself
+the result of a join as the product of its inputs' sizes, and would otherwise shuffle the
+fact side to sort-merge it. Literal tables of a fixed number of rows are broadcast
+directly.
 """
 
 from __future__ import annotations
@@ -14,6 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Largest lookup table broadcast to every task: narrow dimensions of this many rows take
+# a few megabytes.
+BROADCAST_ROW_LIMIT = 100_000
+
+_CHECKED_ROWS: dict[tuple, int] = {}
+
+
+def checked_rows(df: DataFrame, limit: int) -> int:
+    """Row count of ``df`` capped at ``limit + 1`` (enough to decide the bound)."""
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    if key not in _CHECKED_ROWS:
+        _CHECKED_ROWS[key] = df.limit(limit + 1).count()
+    return _CHECKED_ROWS[key]
+
+
+def bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``limit`` rows, else unchanged."""
+    return F.broadcast(df) if checked_rows(df, limit) <= limit else df
+
 
 def lookup(
     facts: DataFrame,
@@ -35,7 +56,7 @@ def lookup(
         left_expr = F.col(fact_expr) if isinstance(fact_expr, str) else fact_expr
         conds.append((left_expr, key))
     right_cols += [F.col(src).alias(dst) for src, dst in columns]
-    right = dim.select(*right_cols)
+    right = bounded(dim.select(*right_cols))
     cond = None
     for left_expr, key in conds:
         c = left_expr == right[key]
@@ -46,13 +67,13 @@ def lookup(
 
 def attach_level(facts: DataFrame, catalogue: DataFrame, fact_key: str, cat_key: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Inner join to the catalogue: facts with a NULL or uncatalogued key are dropped."""
-    right = catalogue.select(F.col(cat_key).alias("__cat_key"), *[F.col(s).alias(d) for s, d in columns])
+    right = bounded(catalogue.select(F.col(cat_key).alias("__cat_key"), *[F.col(s).alias(d) for s, d in columns]))
     return facts.join(right, F.col(fact_key) == right["__cat_key"], "inner").drop("__cat_key")
 
 
 def flag_members(df: DataFrame, key: str, members: DataFrame, member_key: str, flag: str) -> DataFrame:
     """Add a boolean, never NULL, that is true when ``key`` appears among the members."""
-    m = members.select(F.col(member_key).alias("__member")).where(F.col("__member").isNotNull()).distinct()
+    m = bounded(members.select(F.col(member_key).alias("__member")).where(F.col("__member").isNotNull()).distinct())
     joined = df.join(m, df[key] == m["__member"], "left")
     return joined.withColumn(flag, F.col("__member").isNotNull()).drop("__member")
 

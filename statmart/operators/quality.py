@@ -15,10 +15,15 @@ anti join against the (small) parent key set.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from statmart.operators.lookups import bounded
 
 NOT_NULL, UNIQUE, ACCEPTED, RELATIONSHIPS = "not_null", "unique", "accepted_values", "relationships"
 ERROR, WARN = "error", "warn"
@@ -39,17 +44,10 @@ class Check:
 
 def _result_rows(table: str, items: Sequence[tuple[Check, Column]], source: DataFrame) -> DataFrame:
     agg = source.agg(*[expr.cast("bigint").alias(f"__c{i}") for i, (_, expr) in enumerate(items)])
-    structs = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(c.kind).alias("check_name"),
-            F.lit(c.column).alias("column_name"),
-            F.lit(c.severity).alias("severity"),
-            F.coalesce(F.col(f"__c{i}"), F.lit(0)).cast("bigint").alias("failures"),
-        )
-        for i, (c, _) in enumerate(items)
-    ]
-    return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    rows = ", ".join(f"'{c.kind}', '{c.column}', '{c.severity}', coalesce(`__c{i}`, 0L)" for i, (c, _) in enumerate(items))
+    return agg.selectExpr(
+        f"'{table}' AS table_name", f"stack({len(items)}, {rows}) AS (check_name, column_name, severity, failures)"
+    ).select("table_name", "check_name", "column_name", "severity", "failures")
 
 
 def single_pass_checks(df: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame | None:
@@ -76,22 +74,40 @@ def relationship_check(child: DataFrame, parent: DataFrame, c: Check) -> DataFra
 
 def orphan_rows(child: DataFrame, parent: DataFrame, column: str, parent_column: str) -> DataFrame:
     """Child rows with a non-NULL key that no parent row holds."""
-    keys = parent.select(F.col(parent_column).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
+    keys = bounded(parent.select(F.col(parent_column).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct())
     rows = child.where(F.col(column).isNotNull())
     return rows.join(keys, rows[column] == keys["__parent_key"], "left_anti")
 
 
 def run_checks(tables: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Evaluate every check; one result row per check with its failure count.
+    """Every check as one lazy DataFrame; one result row per check with its failure count.
 
     ``tables`` returns the DataFrame of a table name (a built model or a stored table).
     """
-    parts: list[DataFrame] = []
+    return union_all(check_frames(tables, checks)).withColumn("passed", F.col("failures") == 0)
+
+
+RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("check_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("severity", T.StringType()),
+        T.StructField("failures", T.LongType()),
+        T.StructField("passed", T.BooleanType()),
+    ]
+)
+
+
+def check_frames(tables: Callable[[str], DataFrame], checks: Sequence[Check]) -> list[DataFrame]:
+    """One small result DataFrame per table's checks (each an independent Spark job)."""
     by_table: dict[str, list[Check]] = {}
     for c in checks:
         by_table.setdefault(c.table, []).append(c)
+    frames = []
     for table, cs in by_table.items():
         df = tables(table)
+        parts = []
         single = single_pass_checks(df, table, cs)
         if single is not None:
             parts.append(single)
@@ -100,10 +116,39 @@ def run_checks(tables: Callable[[str], DataFrame], checks: Sequence[Check]) -> D
                 parts.append(unique_check(df, c))
             elif c.kind == RELATIONSHIPS:
                 parts.append(relationship_check(df, tables(c.parent[0]), c))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+        frames.append(union_all(parts))
+    return frames
+
+
+def collect_concurrently(frames: Sequence[DataFrame], parallelism: int = 8) -> list:
+    """Collect small independent results as concurrent Spark jobs; rows in input order."""
+    if not frames:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(frames)))) as pool:
+        chunks = list(pool.map(lambda df: df.collect(), frames))
+    return [row for chunk in chunks for row in chunk]
+
+
+def evaluate_checks(
+    spark: SparkSession, tables: Callable[[str], DataFrame], checks: Sequence[Check], parallelism: int = 8
+) -> DataFrame:
+    """Run the checks now and return their results (one row per check).
+
+    Each table's checks form one job and the jobs run concurrently. A table read by
+    several jobs (a relationship parent) is kept in memory or on local disk while the
+    checks run, so it is computed once; it is released afterwards.
+    """
+    parents = {c.parent[0] for c in checks if c.parent}
+    kept: dict[str, DataFrame] = {}
+    for name in sorted({c.table for c in checks} | parents):
+        df = tables(name)
+        kept[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if name in parents else df
+    try:
+        rows = collect_concurrently(check_frames(kept.__getitem__, checks), parallelism)
+    finally:
+        for name in parents:
+            kept[name].unpersist()
+    return spark.createDataFrame([(*r[:5], r[4] == 0) for r in rows], RESULT_SCHEMA)
 
 
 def duplicate_values(df: DataFrame, table: str, column: str) -> DataFrame:

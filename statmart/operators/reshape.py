@@ -2,6 +2,12 @@
 
 ``DataFrame.unpivot`` keeps NULL cells while SQL ``UNPIVOT`` drops them, so every
 unpivot here filters NULL values right after the Expand; zeros stay.
+
+Wide tables are unpivoted in column chunks whose results are unioned. Each chunk's plan
+reads only its own columns (Parquet column pruning), so every column is still scanned
+once, while each stage stays below whole-stage code generation's field limit
+(``spark.sql.codegen.maxFields``, 100 by default); a 98- or 222-column stage would
+otherwise run row by row in interpreted mode.
 """
 
 from __future__ import annotations
@@ -12,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+CHUNK_COLUMNS = 64
+
+
 def unpivot_columns(
     df: DataFrame,
     ids: Sequence[str],
@@ -20,6 +29,7 @@ def unpivot_columns(
     value: str,
     value_type: str = "double",
     drop_nulls: bool = True,
+    chunk: int = CHUNK_COLUMNS,
 ) -> DataFrame:
     """One row per id row and listed measure column, NULL cells dropped by default.
 
@@ -29,11 +39,19 @@ def unpivot_columns(
     """
     if not measures:
         raise ValueError("unpivot needs at least one measure column")
-    cols = [F.col(m).cast(value_type).alias(m) for m in measures]
-    narrow = df.select(*[F.col(c) for c in ids], *cols)
-    out = narrow.unpivot(list(ids), list(measures), name, value)
-    if drop_nulls:
-        out = out.where(F.col(value).isNotNull())
+    size = max(1, chunk)
+    parts = []
+    id_exprs = [f"`{c}`" for c in ids]
+    for start in range(0, len(measures), size):
+        group = list(measures[start : start + size])
+        narrow = df.selectExpr(*id_exprs, *[f"CAST(`{m}` AS {value_type}) AS `{m}`" for m in group])
+        part = narrow.unpivot([narrow[c] for c in ids], [narrow[m] for m in group], name, value)
+        if drop_nulls:
+            part = part.where(f"`{value}` IS NOT NULL")
+        parts.append(part)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -47,4 +65,9 @@ def unpivot_except(
 
 def any_not_null(columns: Sequence[str]):
     """True when at least one of the columns holds a value: the row survives an unpivot."""
-    return F.coalesce(*[F.col(c) for c in columns]).isNotNull()
+    return F.expr("coalesce(" + ", ".join(f"`{c}`" for c in columns) + ") IS NOT NULL")
+
+
+def pass_through(df: DataFrame, columns: Sequence[str]) -> list:
+    """Column objects of ``df`` by name (cheaper to build than one function call each)."""
+    return [df[c] for c in columns]

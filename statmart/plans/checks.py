@@ -15,8 +15,8 @@ from statmart.operators.quality import (
     WARN,
     Check,
     duplicate_values,
+    evaluate_checks,
     orphan_values,
-    run_checks,
     unexpected_values,
     union_all,
 )
@@ -105,9 +105,12 @@ def checks_for(table: str) -> list[Check]:
 
 
 def quality_suite(spark: SparkSession, location: str, tables: Callable[[str], DataFrame] | None = None) -> DataFrame:
-    """Run all 82 checks over the models built from the raw sources at ``location``."""
+    """Run all 82 checks over the models built from the raw sources at ``location``.
+
+    The checks run when this is called; the result holds one row per check.
+    """
     get = tables or Pipeline(spark, location).__getitem__
-    return run_checks(get, DECLARED_CHECKS)
+    return evaluate_checks(spark, get, DECLARED_CHECKS)
 
 
 def duplicate_keys_report(spark: SparkSession, location: str) -> DataFrame:

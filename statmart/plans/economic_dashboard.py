@@ -25,7 +25,7 @@ from statmart.functions.codes import level_label, levels_for_labels
 from statmart.operators.aggregates import aggregate, ordered_text, total
 from statmart.operators.lookups import lookup
 from statmart.operators.ordering import page, top_k
-from statmart.operators.reshape import any_not_null, unpivot_columns
+from statmart.operators.reshape import any_not_null, pass_through, unpivot_columns
 from statmart.operators.selection import apply_selection, search_rows
 from statmart.plans.models import MODELS_SQL, Pipeline
 
@@ -74,7 +74,8 @@ def _selection(selection: Mapping[str, Sequence[Any]] | None, **fixed: Sequence[
 
 def labelled_fact(pipeline: Pipeline, selection: Mapping[str, Sequence[Any]], indicators: Sequence[str]) -> DataFrame:
     """Wide fact rows kept by the selection's key filters, with every label attached."""
-    fact = pipeline["fct_censo_economico"].select(*FACT_KEYS, *indicators)
+    wide = pipeline.economic_fact(list(indicators))
+    fact = wide.select(*pass_through(wide, [*FACT_KEYS, *indicators]))
     if selection.get("anio"):
         fact = fact.where(F.col("anio").isin(list(selection["anio"])))
     if selection.get("nivel_geografico"):

@@ -11,6 +11,7 @@ from statmart.domain import CE_INDICATORS, MONTHS, SCIAN_COMPOSITE_SECTORS
 from statmart.functions.codes import ancestor_code, sector_of
 from statmart.functions.keys import surrogate_key
 from statmart.operators.lookups import attach_level
+from statmart.operators.reshape import pass_through
 from statmart.operators.selection import drop_flagged, select_level
 
 CE_KEY_COLUMNS = ("anio", "nivel_geografico", "cve_ent", "cve_mun", "codigo_actividad", "id_estrato")
@@ -43,17 +44,17 @@ def economic_census_with_hierarchy(
     keys = ["anio", "nivel_geografico", "cve_ent", "cve_mun", "codigo_actividad"] + (["id_estrato"] if with_stratum else [])
     return joined.select(
         surrogate_key(joined, key_columns).alias("censo_economico_sk"),
-        *keys,
-        "nivel_scian",
+        *pass_through(joined, keys),
+        joined["nivel_scian"],
         *hierarchy,
-        *indicators,
+        *pass_through(joined, indicators),
     )
 
 
 def population_totals(staged: DataFrame, level: str, key_name: str, key_columns: Sequence[str]) -> DataFrame:
     """The publisher's own totals for one level, with a surrogate key in front."""
     rows = select_level(staged, "nivel_geografico", level)
-    return rows.select(surrogate_key(rows, key_columns).alias(key_name), *rows.columns)
+    return rows.select(surrogate_key(rows, key_columns).alias(key_name), *pass_through(rows, rows.columns))
 
 
 def population_state_totals(staged: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def valid_allocations(staged: DataFrame, key_name: str = "asignacion_sk") -> Dat
     is not unique.
     """
     rows = drop_flagged(staged, "cve_ent", ("es_total", "es_consolidado"))
-    return rows.select(surrogate_key(rows, ALLOCATION_KEY_COLUMNS).alias(key_name), *rows.columns)
+    return rows.select(surrogate_key(rows, ALLOCATION_KEY_COLUMNS).alias(key_name), *pass_through(rows, rows.columns))
 
 
 ALLOCATION_FACT_COLUMNS = ("asignacion_sk", "anio", "cve_ent", "ramo", "anexo", "fondo", "anual", *MONTHS)

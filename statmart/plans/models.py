@@ -121,6 +121,13 @@ class Pipeline:
             ),
         }
 
+    def economic_fact(self, indicators) -> DataFrame:
+        """The census fact with only some indicator columns (cheaper plans for charts)."""
+        if "fct_censo_economico" in self._overrides or "int_ce__datos" in self._overrides:
+            return self["fct_censo_economico"]
+        staged = staging.stage_economic_census(self.raw["ce_datos"], indicators)
+        return inter.economic_census_with_hierarchy(staged, self["stg_ce__actividades"], indicators)
+
     @property
     def population_indicators(self) -> list[str]:
         return staging.population_indicators(self.raw["cp_datos"])

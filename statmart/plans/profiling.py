@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statmart.functions.codes import level_from_blanks, level_from_zero_codes
-from statmart.functions.text import normalize_text, trim_spaces
+from statmart.functions.text import UNICODE_SPACES, normalize_text, trim_spaces
 from statmart.operators.lookups import resolve_names
 from statmart.operators.quality import union_all
 from statmart.plans.models import MODELS_SQL, Pipeline
@@ -95,26 +95,35 @@ def _per_column_rows(table: str, stats: DataFrame, columns: Sequence[str], field
     return stats.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+# Columns aggregated per pass: wide aggregates are split so that each stays within
+# whole-stage code generation's field limit; each pass reads only its own columns.
+AGGREGATE_CHUNK = 64
+
+# Trim of Unicode space separators in SQL form, matching the trim used by the pipeline.
+_TRIM = "btrim({col}, '" + UNICODE_SPACES + "')"
+
+
+def _chunks(cols: Sequence[str], size: int = AGGREGATE_CHUNK) -> list[list[str]]:
+    return [list(cols[i : i + size]) for i in range(0, len(cols), size)]
+
+
+def _stacked(stats: DataFrame, table: str, columns: Sequence[str], fields: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """One row per column from a one-row aggregate holding ``<field>_<i>`` values."""
+    pairs = ", ".join(f"'{c}', " + ", ".join(f"`{f}_{i}`" for f in fields) for i, c in enumerate(columns))
+    names = ", ".join(["column_name", *fields])
+    return stats.selectExpr(f"'{table}' AS table_name", f"stack({len(columns)}, {pairs}) AS ({names})", *extra)
+
+
 def profile_null_counts(spark: SparkSession, location: str) -> DataFrame:
     """NULL cells per column of every raw table, next to the table's row count."""
     raw = RawTables(spark, location)
     parts = []
     for name in RAW_SCHEMAS:
         df = raw[name]
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"c{i}__null_count") for i, c in enumerate(cols)]
-        stats = df.agg(*aggs)
-        structs = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col("__rows").cast("bigint").alias("row_count"),
-                F.col(f"c{i}__null_count").cast("bigint").alias("null_count"),
-            )
-            for i, c in enumerate(cols)
-        ]
-        parts.append(stats.select(F.explode(F.array(*structs)).alias("r")).select("r.*"))
+        for cols in _chunks(df.columns):
+            stats = df.selectExpr("count(1) AS row_count", *[f"count(`{c}`) AS `filled_{i}`" for i, c in enumerate(cols)])
+            long = _stacked(stats, name, cols, ["filled"], ["row_count"])
+            parts.append(long.selectExpr("table_name", "column_name", "row_count", "row_count - filled AS null_count"))
     return union_all(parts)
 
 
@@ -124,26 +133,27 @@ def profile_padded_values(spark: SparkSession, location: str) -> DataFrame:
     parts = []
     for name in RAW_SCHEMAS:
         df = raw[name]
-        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        if not cols:
-            continue
-        aggs = []
-        for i, c in enumerate(cols):
-            col = F.col(c)
-            padded = col.isNotNull() & (col != trim_spaces(col))
-            aggs += [
-                F.count_if(padded).alias(f"c{i}__padded_count"),
-                F.max(F.when(padded, F.length(col))).alias(f"c{i}__max_padded_length"),
-                F.count_if(trim_spaces(col) == "").alias(f"c{i}__blank_count"),
-            ]
-        parts.append(
-            _per_column_rows(
-                name,
-                df.agg(*aggs),
-                cols,
-                [("padded_count", "bigint"), ("max_padded_length", "int"), ("blank_count", "bigint")],
+        text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        for cols in _chunks(text_cols):
+            aggs = []
+            for i, c in enumerate(cols):
+                trimmed = _TRIM.format(col=f"`{c}`")
+                padded = f"(`{c}` IS NOT NULL AND `{c}` <> {trimmed})"
+                aggs += [
+                    f"count_if({padded}) AS `padded_count_{i}`",
+                    f"max(CASE WHEN {padded} THEN char_length(`{c}`) END) AS `max_padded_length_{i}`",
+                    f"count_if({trimmed} = '') AS `blank_count_{i}`",
+                ]
+            long = _stacked(df.selectExpr(*aggs), name, cols, ["padded_count", "max_padded_length", "blank_count"])
+            parts.append(
+                long.selectExpr(
+                    "table_name",
+                    "column_name",
+                    "CAST(padded_count AS BIGINT) AS padded_count",
+                    "CAST(max_padded_length AS INT) AS max_padded_length",
+                    "CAST(blank_count AS BIGINT) AS blank_count",
+                )
             )
-        )
     return union_all(parts)
 
 

@@ -24,6 +24,7 @@ from statmart.domain import (
 from statmart.functions.codes import level_from_blanks, level_from_zero_codes
 from statmart.functions.text import blank_to_null, normalize_text, trim_spaces
 from statmart.operators.lookups import resolve_names
+from statmart.operators.reshape import pass_through
 from statmart.sources.raw import inline_table
 
 
@@ -42,7 +43,7 @@ def stage_economic_census(raw: DataFrame, indicators: Sequence[str] = CE_INDICAT
         blank_to_null("id_estrato").alias("id_estrato"),
         *[blank_to_null(c).alias(c) for c in ("sector", "subsector", "rama", "subrama", "clase", "cvegeo")],
         level_from_blanks("entidad", "municipio").alias("nivel_geografico"),
-        *indicators,
+        *pass_through(raw, indicators),
     )
 
 
@@ -114,7 +115,7 @@ def stage_population_census(raw: DataFrame, indicators: Sequence[str] | None = N
         trim_spaces("nom_loc").alias("nombre_localidad"),
         trim_spaces("cvegeo").alias("cvegeo"),
         level_from_zero_codes("entidad", "mun", "loc", "ageb", "mza").alias("nivel_geografico"),
-        *inds,
+        *pass_through(raw, inds),
     )
 
 

@@ -37,11 +37,24 @@ def _reader(spark: SparkSession, fmt: str, schema: T.StructType | None = None):
     return reader
 
 
+# Stored schemas already read in this process, by path and the files found there. Reading
+# a Parquet footer costs a small Spark job, and dashboards read the same sources for
+# every chart; a rewrite of the source lists new files and is read again.
+_SCHEMA_CACHE: dict[tuple, T.StructType] = {}
+
+
 def _stored_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
+    files = tuple(sorted(spark.read.format(fmt).schema("__probe string").load(path).inputFiles()))
+    key = (path, fmt, files)
+    cached = _SCHEMA_CACHE.get(key)
+    if cached is not None:
+        return cached
     reader = _reader(spark, fmt)
     if fmt == "csv":
         reader = reader.option("inferSchema", False)
-    return reader.load(path).schema
+    schema = reader.load(path).schema
+    _SCHEMA_CACHE[key] = schema
+    return schema
 
 
 def resolve_schema(

@@ -11,12 +11,14 @@ deletes stored data.
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,13 +41,16 @@ class Layout:
     """Physical layout of a stored table.
 
     ``cluster_by`` range-partitions the rows (a hot key is split across tasks by the
-    following columns), ``sort_by`` orders rows inside each file so Parquet min/max
-    statistics skip row groups, ``partition_by`` writes one folder per value.
+    following columns; it costs a sampling pass), ``hash_by`` hash-partitions them
+    instead (for keys known to hold equal shares of the rows), ``sort_by`` orders rows
+    inside each file so Parquet min/max statistics skip row groups, ``partition_by``
+    writes one folder per value.
     """
 
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    hash_by: tuple[str, ...] = ()
     max_records_per_file: int = 5_000_000
 
 
@@ -71,15 +76,23 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_path = f"{self.root}/_commits"
+        self._known: list | None = None
+        self._commit_lock = threading.Lock()
 
     def _commits(self) -> list:
-        try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-            return df.collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        """Every commit row: read once, then extended by this store's own commits."""
+        if self._known is None:
+            try:
+                self._known = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path).collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._known = []
+        return self._known
+
+    def refresh(self) -> None:
+        """Forget the commits read so far (to see other writers' commits)."""
+        self._known = None
 
     def current(self) -> dict[str, object]:
         """The latest commit of every table."""
@@ -110,21 +123,32 @@ class TableStore:
         if comments:
             df = with_comments(df, comments)
         lay = layout or Layout()
-        out = df
-        if lay.cluster_by:
-            out = out.repartitionByRange(*lay.cluster_by)
-        if lay.sort_by:
-            out = out.sortWithinPartitions(*lay.sort_by)
-        writer = out.write.mode("errorifexists").option("maxRecordsPerFile", lay.max_records_per_file)
-        if lay.partition_by:
-            writer = writer.partitionBy(*lay.partition_by)
-        writer.parquet(path)
+        # Range partitioning samples its input before the write; keep the input for the
+        # second pass instead of computing it twice.
+        source = df.persist(StorageLevel.MEMORY_AND_DISK) if lay.cluster_by else df
+        try:
+            out = source
+            if lay.cluster_by:
+                out = out.repartitionByRange(*lay.cluster_by)
+            elif lay.hash_by:
+                out = out.repartition(*lay.hash_by)
+            if lay.sort_by:
+                out = out.sortWithinPartitions(*lay.sort_by)
+            writer = out.write.mode("errorifexists").option("maxRecordsPerFile", lay.max_records_per_file)
+            if lay.partition_by:
+                writer = writer.partitionBy(*lay.partition_by)
+            writer.parquet(path)
+        finally:
+            if source is not df:
+                source.unpersist()
         stored = self.spark.read.schema(df.schema).parquet(path)
         row_count = stored.count()
-        commit = self.spark.createDataFrame(
-            [(name, schema_name, version, path, build_id, row_count, df.schema.json(), time.time_ns())], COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(self.commit_path)
+        # Appends to the commit log are serialized: concurrent Spark writes into one
+        # folder would share its temporary files.
+        with self._commit_lock:
+            row = (name, schema_name, version, path, build_id, row_count, df.schema.json(), time.time_ns())
+            self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_path)
+            self._commits().append(Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row))))
         return row_count
 
     def read(self, name: str) -> DataFrame:
