@@ -23,7 +23,7 @@ from statmart.operators.reshape import unpivot_columns
 from statmart.operators.selection import drop_flagged
 from statmart.plans import intermediate, marts, staging
 from statmart.plans.build import BUILD_RESULT_SCHEMA
-from statmart.plans.models import Pipeline
+from statmart.plans.models import MODELS_SQL, Pipeline, sql_surrogate_key
 from statmart.session import shared_dir
 from statmart.sources.raw import RawTables
 from statmart.sources.store import TableStore
@@ -136,3 +136,71 @@ def build_tutorial_marts(spark: SparkSession, location: str, root: str | None =
         view_counts = {r.n: r.c for r in out.collect()}
     rows = [(n, c if c is not None else view_counts[n]) for n, c in counts]
     return spark.createDataFrame(rows, BUILD_RESULT_SCHEMA)
+
+
+# Reference SQL (DuckDB) of the tutorial models, for the tests.
+def _tutorial_sql() -> dict[str, str]:
+    from statmart.domain import MONTHS as _MONTHS
+
+    aliases = ", ".join(f"('{n}', '{c}')" for n, c in TUTORIAL_STATE_ALIASES)
+    months = ", ".join(_MONTHS)
+    month_numbers = " ".join(f"WHEN '{m}' THEN {i}" for i, m in enumerate(_MONTHS, start=1))
+    excluded = ", ".join(f"'{n}'" for n in TUTORIAL_DICTIONARY_EXCLUDED)
+    inds = ", ".join("f." + c for c in TUTORIAL_INDICATORS)
+    staged = f""", tutorial_aliases(nombre_normalizado, cve_ent) AS (VALUES {aliases}),
+tutorial_stg AS (
+    SELECT n.id AS id_fuente, n.anio, n.ramo, n.anexo, trim(n.fondo) AS fondo, trim(n.entidad) AS entidad_original,
+           n.entidad_normalizada, a.cve_ent, n.es_total, n.es_consolidado, n.anual, {", ".join("n." + m for m in _MONTHS)}
+    FROM allocations_normalized n LEFT JOIN tutorial_aliases a ON a.nombre_normalizado = n.entidad_normalizada
+)
+"""
+    return {
+        "census": MODELS_SQL
+        + f""", tutorial_int AS (
+    SELECT {sql_surrogate_key('f.anio', 'f.nivel_geografico', 'f.cve_ent', 'f.cve_mun', 'f.codigo_actividad')} AS censo_economico_sk,
+           f.anio, f.nivel_geografico, f.cve_ent, f.cve_mun, f.codigo_actividad, c.nivel_scian,
+           CASE WHEN left(f.codigo_actividad, 2) IN ('31', '32', '33') THEN '31-33'
+                WHEN left(f.codigo_actividad, 2) IN ('48', '49') THEN '48-49' ELSE left(f.codigo_actividad, 2) END AS codigo_sector,
+           CASE WHEN c.nivel_scian IN ('subsector', 'rama', 'subrama', 'clase') THEN left(f.codigo_actividad, 3) END AS codigo_subsector,
+           CASE WHEN c.nivel_scian IN ('rama', 'subrama', 'clase') THEN left(f.codigo_actividad, 4) END AS codigo_rama,
+           {inds}
+    FROM stg_ce__datos f JOIN (SELECT codigo, lower(clasificador) AS nivel_scian FROM stg_ce__actividades) c
+      ON c.codigo = f.codigo_actividad)
+SELECT * FROM tutorial_int""",
+        "industry": MODELS_SQL
+        + """, tutorial_nodes AS (
+    SELECT codigo, descripcion, lower(clasificador) AS nivel,
+           CASE WHEN left(codigo, 2) IN ('31', '32', '33') THEN '31-33' ELSE left(codigo, 2) END AS codigo_sector
+    FROM stg_ce__actividades)
+SELECT n.codigo, n.descripcion, n.nivel,
+       CASE n.nivel WHEN 'subsector' THEN n.codigo_sector WHEN 'rama' THEN left(n.codigo, 3) END AS codigo_padre,
+       n.codigo_sector, s.descripcion AS descripcion_sector
+FROM tutorial_nodes n LEFT JOIN tutorial_nodes s ON s.codigo = n.codigo_sector AND s.nivel = 'sector'""",
+        "staged": MODELS_SQL + staged + "SELECT * FROM tutorial_stg",
+        "monthly": MODELS_SQL
+        + staged
+        + f""", tutorial_long AS (
+    UNPIVOT (SELECT anio, cve_ent, ramo, anexo, fondo, {months} FROM tutorial_stg
+             WHERE cve_ent IS NOT NULL AND es_total = false AND es_consolidado = false)
+    ON {months} INTO NAME mes_nombre VALUE monto)
+SELECT l.anio, l.cve_ent, e.nombre_entidad, l.ramo, l.anexo, l.fondo, l.mes_nombre,
+       CASE l.mes_nombre {month_numbers} END AS mes_numero, l.monto
+FROM tutorial_long l LEFT JOIN dim_entidades e ON e.cve_ent = l.cve_ent""",
+        "indicators": f"""WITH tutorial_dictionary AS (
+    SELECT lower(nombre_columna) AS nombre_columna, descripcion, tipo_dato, anio FROM ce_diccionarios_datos
+    WHERE nombre_columna IS NOT NULL AND nombre_columna NOT IN ({excluded}))
+SELECT nombre_columna, descripcion, trim(regexp_extract(descripcion, '^([^(]+)', 1)) AS descripcion_corta,
+       nullif(trim(regexp_extract(descripcion, '\\(([^)]+)\\)', 1)), '') AS unidad, tipo_dato, anio AS anio_descripcion,
+       coalesce(nombre_columna IN (SELECT nombre_columna FROM indicadores_clave WHERE es_clave AND nombre_columna IS NOT NULL), false)
+           AS es_indicador_clave
+FROM tutorial_dictionary
+QUALIFY row_number() OVER (PARTITION BY nombre_columna ORDER BY anio DESC, descripcion, tipo_dato) = 1""",
+    }
+
+
+_SQL = _tutorial_sql()
+TUTORIAL_CENSUS_SQL = _SQL["census"]
+TUTORIAL_INDUSTRY_DIMENSION_SQL = _SQL["industry"]
+TUTORIAL_STAGED_BUDGET_SQL = _SQL["staged"]
+TUTORIAL_MONTHLY_BUDGET_SQL = _SQL["monthly"]
+TUTORIAL_INDICATOR_DIMENSION_SQL = _SQL["indicators"]
