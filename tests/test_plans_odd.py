@@ -5,7 +5,7 @@ import os
 import pytest
 
 from statmart.plans import allocation_dashboard as dof
-from statmart.plans import checks, population
+from statmart.plans import allocation_quality, checks, population
 from statmart.plans import economic_dashboard as ce
 from statmart.plans.models import Pipeline
 
@@ -45,6 +45,9 @@ def test_year_filter_reaches_the_scan(spark, sf001):
 
 
 ODD_CASES = {
+    "annual_month_gaps": (allocation_quality.annual_month_gaps, allocation_quality.ANNUAL_MONTH_GAPS_SQL),
+    "republished_allocations": (allocation_quality.republished_allocations, allocation_quality.REPUBLISHED_ALLOCATIONS_SQL),
+    "municipal_state_shares": (population.municipal_state_shares, population.MUNICIPAL_STATE_SHARES_SQL),
     "allocations_by_state": (dof.allocations_by_state, dof.ALLOCATIONS_BY_STATE_SQL),
     "allocation_detail": (dof.allocation_detail, dof.ALLOCATION_DETAIL_SQL),
     "sector_summary": (ce.sector_summary, ce.SECTOR_SUMMARY_SQL),
