@@ -38,13 +38,14 @@ def numbered(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "row_
 def page(df: DataFrame, order: Sequence[tuple[str, bool]], number: int, size: int = 100) -> DataFrame:
     """Rows ``size*(number-1)+1`` to ``size*number`` in the order, with their position.
 
-    Meant for capped chart results (at most a few thousand rows), where one ordered
-    window is cheap; a page past the end is empty.
+    Only the first ``size*number`` rows are kept (a partial top-k per partition) before
+    they are numbered in one ordered window, so the numbering task holds at most that
+    many rows whatever the input's size; a page past the end is empty.
     """
     if number < 1:
         raise ValueError("page numbers start at 1")
-    n = numbered(df, order)
     lo, hi = size * (number - 1) + 1, size * number
+    n = numbered(top_k(df, order, hi), order)
     return n.where((F.col("row_number") >= lo) & (F.col("row_number") <= hi))
 
 

@@ -43,3 +43,17 @@ def test_chunked_unpivot_equals_cells(spark, chunk):
     assert sorted((r.id, r.name, r.value) for r in out.collect()) == sorted(cells)
     total = out.agg(F.sum("value")).first()[0]
     assert total == pytest.approx(sum(c[2] for c in cells))
+
+
+@pytest.mark.parametrize("number", [1, 2, 4, 5])
+def test_page_equals_slice_of_full_order(spark, number):
+    from statmart.operators.ordering import page
+
+    # NULL metrics and tied metrics; the key column makes the order total.
+    rows = [(i, None if i % 7 == 0 else float(i % 5)) for i in range(37)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(4)
+    order = [("v", True), ("k", False)]
+    full = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    expected = [(pos, *r) for pos, r in enumerate(full, start=1)][10 * (number - 1) : 10 * number]
+    got = [(r.row_number, r.k, r.v) for r in page(df, order, number, size=10).orderBy("row_number").collect()]
+    assert got == expected
