@@ -42,16 +42,21 @@ class Check:
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
-def _result_rows(table: str, items: Sequence[tuple[Check, Column]], source: DataFrame) -> DataFrame:
+def _result_rows(items: Sequence[tuple[Check, Column]], source: DataFrame) -> DataFrame:
+    """One aggregate over ``source`` and one result row per (check, failure count) item.
+
+    Items may come from several tables that share the same source; each row names its
+    own check's table.
+    """
     agg = source.agg(*[expr.cast("bigint").alias(f"__c{i}") for i, (_, expr) in enumerate(items)])
-    rows = ", ".join(f"'{c.kind}', '{c.column}', '{c.severity}', coalesce(`__c{i}`, 0L)" for i, (c, _) in enumerate(items))
-    return agg.selectExpr(
-        f"'{table}' AS table_name", f"stack({len(items)}, {rows}) AS (check_name, column_name, severity, failures)"
-    ).select("table_name", "check_name", "column_name", "severity", "failures")
+    rows = ", ".join(
+        f"'{c.table}', '{c.kind}', '{c.column}', '{c.severity}', coalesce(`__c{i}`, 0L)" for i, (c, _) in enumerate(items)
+    )
+    return agg.selectExpr(f"stack({len(items)}, {rows}) AS (table_name, check_name, column_name, severity, failures)")
 
 
-def single_pass_checks(df: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame | None:
-    """not_null and accepted_values checks of one table as one aggregate."""
+def single_pass_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
+    """not_null and accepted_values checks over one source as one aggregate."""
     items = []
     for c in checks:
         col = F.col(c.column)
@@ -59,17 +64,19 @@ def single_pass_checks(df: DataFrame, table: str, checks: Sequence[Check]) -> Da
             items.append((c, F.count_if(col.isNull())))
         elif c.kind == ACCEPTED:
             items.append((c, F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(c.values)), col))))
-    return _result_rows(table, items, df) if items else None
+    return _result_rows(items, df) if items else None
 
 
-def unique_check(df: DataFrame, c: Check) -> DataFrame:
-    dup = df.where(F.col(c.column).isNotNull()).groupBy(c.column).count().where(F.col("count") > 1)
-    return _result_rows(c.table, [(c, F.count(F.lit(1)))], dup)
+def unique_check(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Uniqueness of one column, reported for each of ``checks`` (same column, same source)."""
+    column = checks[0].column
+    dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
+    return _result_rows([(c, F.count(F.lit(1))) for c in checks], dup)
 
 
 def relationship_check(child: DataFrame, parent: DataFrame, c: Check) -> DataFrame:
     orphans = orphan_rows(child, parent, c.column, c.parent[1])
-    return _result_rows(c.table, [(c, F.count(F.lit(1)))], orphans)
+    return _result_rows([(c, F.count(F.lit(1)))], orphans)
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, column: str, parent_column: str) -> DataFrame:
@@ -100,22 +107,29 @@ RESULT_SCHEMA = T.StructType(
 
 
 def check_frames(tables: Callable[[str], DataFrame], checks: Sequence[Check]) -> list[DataFrame]:
-    """One small result DataFrame per table's checks (each an independent Spark job)."""
-    by_table: dict[str, list[Check]] = {}
+    """One small result DataFrame per checked source (each an independent Spark job).
+
+    Tables that resolve to the same DataFrame (a mart that is its intermediate model
+    unchanged) are one source: their not-null and accepted-value checks share one
+    aggregate and an identical uniqueness check runs once.
+    """
+    sources: dict[int, tuple[DataFrame, list[Check]]] = {}
     for c in checks:
-        by_table.setdefault(c.table, []).append(c)
+        df = tables(c.table)
+        sources.setdefault(id(df), (df, []))[1].append(c)
     frames = []
-    for table, cs in by_table.items():
-        df = tables(table)
+    for df, cs in sources.values():
         parts = []
-        single = single_pass_checks(df, table, cs)
+        single = single_pass_checks(df, cs)
         if single is not None:
             parts.append(single)
+        unique_by_column: dict[str, list[Check]] = {}
         for c in cs:
             if c.kind == UNIQUE:
-                parts.append(unique_check(df, c))
+                unique_by_column.setdefault(c.column, []).append(c)
             elif c.kind == RELATIONSHIPS:
                 parts.append(relationship_check(df, tables(c.parent[0]), c))
+        parts.extend(unique_check(df, same) for same in unique_by_column.values())
         frames.append(union_all(parts))
     return frames
 
