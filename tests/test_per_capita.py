@@ -1,4 +1,4 @@
-"""The as-of lookup behind allocations per inhabitant, against a brute-force pairing."""
+"""The as-of census lookup and the previous-year look-back of the allocation queries, against brute force."""
 
 import random
 
@@ -50,3 +50,25 @@ def test_as_of_equals_brute_force_on_random_rows(spark, seed):
     got = rows(latest_at_or_before(ev, ref, "cve_ent", "anio", ["poblacion"]))
     expected = sorted(brute_force(events, reference), key=lambda r: tuple((x is None, str(x)) for x in r))
     assert got == expected
+
+
+def test_previous_year_value_needs_the_exact_previous_year(spark):
+    from statmart.plans.allocation_trends import previous_year_value
+
+    rows = [
+        ("01", 2019, 5.0),
+        ("01", 2020, 0.0),
+        ("01", 2021, 7.0),  # previous total is zero
+        ("01", 2023, 9.0),  # 2022 is missing
+        ("02", 2021, None),
+        ("02", 2022, 4.0),  # previous total is NULL
+        (None, 2020, 1.0),
+        (None, 2021, 2.0),  # NULL key never pairs
+        ("03", None, 3.0),
+        ("03", 2000, 6.0),  # follows a NULL year only
+    ]
+    df = spark.createDataFrame(rows, "k string, y int, v double").repartition(3)
+    got = {(r.k, r.y): r.prev for r in previous_year_value(df, "k", "y", "v", "prev").collect()}
+    by_key = {(k, y): v for k, y, v in rows}
+    expected = {(k, y): (by_key.get((k, y - 1)) if k is not None and y is not None else None) for k, y, _ in rows}
+    assert got == expected

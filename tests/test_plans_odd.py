@@ -5,7 +5,7 @@ import os
 import pytest
 
 from statmart.plans import allocation_dashboard as dof
-from statmart.plans import allocation_quality, checks, per_capita, population
+from statmart.plans import allocation_quality, allocation_trends, checks, per_capita, population
 from statmart.plans import economic_dashboard as ce
 from statmart.plans.models import Pipeline
 
@@ -49,6 +49,7 @@ ODD_CASES = {
     "republished_allocations": (allocation_quality.republished_allocations, allocation_quality.REPUBLISHED_ALLOCATIONS_SQL),
     "municipal_state_shares": (population.municipal_state_shares, population.MUNICIPAL_STATE_SHARES_SQL),
     "allocations_per_inhabitant": (per_capita.allocations_per_inhabitant, per_capita.ALLOCATIONS_PER_INHABITANT_SQL),
+    "yearly_change_by_state": (allocation_trends.yearly_change_by_state, allocation_trends.YEARLY_CHANGE_BY_STATE_SQL),
     "allocations_by_state": (dof.allocations_by_state, dof.ALLOCATIONS_BY_STATE_SQL),
     "allocation_detail": (dof.allocation_detail, dof.ALLOCATION_DETAIL_SQL),
     "sector_summary": (ce.sector_summary, ce.SECTOR_SUMMARY_SQL),
