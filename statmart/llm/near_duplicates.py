@@ -186,30 +186,42 @@ def _verified(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
     return pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "bag_a", "bag_b").mapInArrow(check, "a long, b long")
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie every node in a task's links to the smallest node that these links connect it with."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (parent := above.setdefault(node, node)) != node:
+            above[node] = above[parent]
+            node = parent
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+    nodes = [node for node in above if top(node) != node]
+    yield pa.RecordBatch.from_pydict({"root": pa.array([top(n) for n in nodes], pa.int64()), "node": pa.array(nodes, pa.int64())})
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for all nodes of the links (``a``, ``b``).
 
-    Each pass ties all larger neighbours of a node to its smallest one, then all smaller ones,
-    until every component is a star around its root. Only links are moved between tasks.
+    Each pass first reduces the links of a task to stars. A root that another star has as a
+    node then hands its nodes on, and two roots of one node are linked, until neither occurs.
+    Links are spread evenly, whatever the number of a node's neighbours.
     """
-    edges = cut_lineage(links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).where("low < high").distinct())
-    while True:
-        both = edges.union(edges.select("high", "low")).toDF("node", "other")
-        smallest = cut_lineage(both.groupBy("node").agg(F.least("node", F.min("other")).alias("root")))
-        tied = both.where("other > node").join(smallest, "node").select(F.col("root").alias("low"), F.col("other").alias("high"))
-        # Now every node goes to the smallest of its smaller neighbours, and so do the others.
-        tied = tied.where("low < high").distinct()
-        lowest = cut_lineage(tied.groupBy("high").agg(F.min("low").alias("root")))
-        again = tied.join(lowest, "high").select("root", "low", "high")
-        new = again.select(F.col("root").alias("low"), "high").union(again.select("root", "low")).where("low < high").distinct()
-        new = cut_lineage(new)
-        # Finished once no node is both a root and tied to another one, and none is tied twice.
-        roots, leaves = new.select("low").distinct(), new.groupBy("high").count()
-        settled = leaves.where("count > 1").isEmpty() and roots.join(leaves, F.col("low") == F.col("high"), "left_semi").isEmpty()
-        edges = new
-        if settled:
-            break
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).union(edges.select("low", "low").distinct())
+    edges, open_ = links.select("a", "b"), True
+    while open_:
+        stars = cut_lineage(edges.hint("rebalance").mapInArrow(_stars, "root long, node long"))
+        least = cut_lineage(stars.groupBy("node").agg(F.min("root").alias("least"), F.count(F.lit(1)).alias("n")))
+        of_root = least.select(F.col("node").alias("root"), F.col("least").alias("higher"))
+        moved = stars.join(of_root, "root", "left").select(F.coalesce("higher", "root").alias("a"), F.col("node").alias("b"), F.col("higher").isNotNull().alias("moved"))
+        shared = stars.join(least.where("n > 1"), "node").where("root > least").select(F.col("least").alias("a"), F.col("root").alias("b"), F.lit(True).alias("moved"))
+        edges = cut_lineage(moved.union(shared))
+        open_ = not edges.where("moved").isEmpty()
+    stars = edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    return stars.union(stars.select("root", "root").distinct())
 
 
 def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -228,10 +240,11 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     per_document(docs, [F.col(doc_id).alias("id")], text, "node long, bands array<long>, bag binary", sketch).write.parquet(path)
     sketches = spark.read.parquet(path)
     known = sketches.where(F.col("node").isNotNull())
-    bags = known.select("node", "bag").dropDuplicates(["node"])
     places = known.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = cut_lineage(places.join(cut_lineage(shared.select("bucket", "first")), "bucket"))
+    contested = members.select("node").distinct()
+    bags = cut_lineage(known.select("node", "bag").join(contested, "node", "left_semi").dropDuplicates(["node"]))
     pairs = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = cut_lineage(_verified(pairs, bags, least))
     attempt = 0
