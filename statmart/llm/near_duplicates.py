@@ -32,6 +32,8 @@ LEAST_SIMILARITY = 0.8
 BANDS = 20
 BAND_SIZE = 4
 COMPONENTS = BANDS * BAND_SIZE
+# Members of each class in a bucket that meet another class at a time.
+DRAWS = 10
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 2**64)
@@ -233,7 +235,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     (``class_id`` is its id). Repeated rows are each returned.
 
     In each bucket all members are compared with the same one. Members of other classes then
-    get another partner each, for as long as this finds further links.
+    get ten other partners each, and again for as long as this finds further links.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark)}/sketches-{uuid.uuid4().hex}"
@@ -252,12 +254,13 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         classes = cut_lineage(connected_classes(links))
         attempt += 1
         placed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        # One member for each class in a bucket, another one each time.
-        drawn = F.struct(F.xxhash64("node", "bucket", F.lit(attempt)).alias("draw"), "node")
-        delegates = placed.groupBy("bucket", "root").agg(F.min(drawn).alias("one"))
-        hosts = delegates.groupBy("bucket").agg(F.min(F.struct("root", "one")).alias("host"), F.count(F.lit(1)).alias("n"))
-        hosts = cut_lineage(hosts.where("n > 1").select("bucket", F.col("host.root").alias("host"), F.col("host.one.node").alias("a")))
-        pairs = delegates.join(hosts, "bucket").where("root != host").select("a", F.col("one.node").alias("b")).distinct()
+        # Several draws of one member for each class in a bucket, others each time.
+        drawn = F.struct(F.xxhash64("node", "bucket", "draw").alias("order"), "node")
+        draws = F.explode(F.sequence(F.lit(attempt * DRAWS), F.lit(attempt * DRAWS + DRAWS - 1))).alias("draw")
+        delegates = placed.select("*", draws).groupBy("bucket", "draw", "root").agg(F.min(drawn)["node"].alias("node"))
+        hosts = delegates.groupBy("bucket", "draw").agg(F.min(F.struct("root", "node")).alias("host"), F.max("root").alias("last"))
+        hosts = cut_lineage(hosts.where("host.root < last").select("bucket", "draw", F.col("host.root").alias("host"), F.col("host.node").alias("a")))
+        pairs = delegates.join(hosts, ["bucket", "draw"]).where("root != host").select("a", F.col("node").alias("b")).distinct()
         found = cut_lineage(_verified(pairs, bags, least))
         if found.isEmpty():
             break
