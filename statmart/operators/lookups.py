@@ -1,7 +1,7 @@
 """Equi-joins of facts to lookup tables.
 
 A lookup table is broadcast only after its size was checked: :func:`bounded` counts at
-most ``limit + 1`` of its rows (one small job, remembered per plan and input files) and
+most ``limit + 1`` of its rows (one small job, remembered per plan and input size) and
 hints a broadcast when the table is within the bound; a larger table is joined with a
 shuffle instead. The check matters because Spark estimates a dimension that is itself
 the result of a join as the product of its inputs' sizes, and would otherwise shuffle the
@@ -25,7 +25,9 @@ _CHECKED_ROWS: dict[tuple, int] = {}
 
 def checked_rows(df: DataFrame, limit: int) -> int:
     """Row count of ``df`` capped at ``limit + 1`` (enough to decide the bound)."""
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    # Spark's size estimate follows the files' sizes, so a table that grew is counted again.
+    size = str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    key = (df.semanticHash(), size, limit)
     if key not in _CHECKED_ROWS:
         _CHECKED_ROWS[key] = df.limit(limit + 1).count()
     return _CHECKED_ROWS[key]

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statmart.sources.schemas import OPEN_WIDTH_TABLES, RAW_SCHEMAS, SEED_SCHEMAS
-
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+from statmart.sources.schemas import RAW_SCHEMAS, SEED_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -37,24 +35,21 @@ def _reader(spark: SparkSession, fmt: str, schema: T.StructType | None = None):
     return reader
 
 
-# Stored schemas already read in this process, by path and the files found there. Reading
-# a Parquet footer costs a small Spark job, and dashboards read the same sources for
-# every chart; a rewrite of the source lists new files and is read again.
-_SCHEMA_CACHE: dict[tuple, T.StructType] = {}
-
-
 def _stored_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType:
-    files = tuple(sorted(spark.read.format(fmt).schema("__probe string").load(path).inputFiles()))
-    key = (path, fmt, files)
-    cached = _SCHEMA_CACHE.get(key)
-    if cached is not None:
-        return cached
+    """What is stored now: it is read anew each time, as a source may be rewritten in place."""
     reader = _reader(spark, fmt)
-    if fmt == "csv":
-        reader = reader.option("inferSchema", False)
-    schema = reader.load(path).schema
-    _SCHEMA_CACHE[key] = schema
-    return schema
+    return (reader.option("inferSchema", False) if fmt == "csv" else reader).load(path).schema
+
+
+def content_identity(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Text that changes whenever a file under the paths is added, removed or rewritten.
+
+    Paths, sizes and modification times are reduced on the executors.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    each = F.xxhash64("path", "length", "modificationTime")
+    row = files.select(each.alias("h")).agg(F.count("h").alias("n"), F.coalesce(F.bit_xor("h"), F.lit(0)).alias("h")).first()
+    return f"{row.n}-{row.h % 2**64:016x}"
 
 
 def resolve_schema(
@@ -70,17 +65,7 @@ def resolve_schema(
     missing = [f.name for f in declared.fields if f.name not in present]
     if missing:
         raise MissingColumnError(f"source {name!r} is missing required column(s): {', '.join(missing)}")
-    if name not in OPEN_WIDTH_TABLES:
-        return declared
-    keys = {f.name for f in declared.fields}
-    indicators = []
-    for f in stored.fields:
-        if f.name in keys:
-            continue
-        if fmt == "parquet" and not isinstance(f.dataType, _NUMERIC):
-            continue
-        indicators.append(T.StructField(f.name, T.DoubleType(), True))
-    return T.StructType(list(declared.fields) + indicators)
+    return declared
 
 
 def read_source(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -93,7 +78,7 @@ def read_source(spark: SparkSession, location: str, name: str, fmt: str = "parqu
         exact = all(stored[f.name] == f.dataType for f in schema.fields)
         if exact:
             return spark.read.schema(schema).parquet(path)
-        # Numeric indicators stored with another numeric type are widened to double.
+        # Columns stored with another type are cast; a value that doesn't fit fails the query.
         df = spark.read.parquet(path)
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return _reader(spark, fmt, schema).load(path)
@@ -124,12 +109,6 @@ class RawTables:
             self._tables[name] = read_source(self.spark, self.location, name, self.fmt)
         return self._tables[name]
 
-    def input_files(self, names: Iterable[str]) -> list[str]:
-        files: list[str] = []
-        for n in names:
-            files.extend(sorted(self[n].inputFiles()))
-        return files
-
 
 def load_report(spark: SparkSession, location: str, names: Sequence[str] | None = None) -> DataFrame:
     """Row and column count of every raw source, read with its declared schema.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from statmart.domain import CE_INDICATORS, CP_KEY_COLUMNS, MONTHS
+from statmart.domain import CE_INDICATORS, CP_INDICATORS, CP_KEY_COLUMNS, MONTHS
 
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
 
@@ -34,10 +34,11 @@ CE_DATOS = _schema(
     *[(c, D) for c in CE_INDICATORS],
 )
 
-CP_DATOS_KEYS = _schema(
+CP_DATOS = _schema(
     ("id", L),
     ("anio", I),
     *[(c, S) for c in CP_KEY_COLUMNS[2:]],
+    *[(c, D) for c in CP_INDICATORS],
 )
 
 DOF_ASIGNACIONES = _schema(
@@ -71,20 +72,16 @@ DICCIONARIO = _schema(
 INDICADORES_CLAVE = _schema(("nombre_columna", S), ("es_clave", B))
 
 # The eight raw sources of the production build, with their declared schemas.
-# cp_datos lists its keys only: its remaining columns are indicators.
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "ce_datos": CE_DATOS,
     "ce_catalogos_actividades": CE_CATALOGOS_ACTIVIDADES,
     "ce_catalogos_entidades_municipios": CE_CATALOGOS_ENTIDADES_MUNICIPIOS,
     "ce_catalogos_estratos": CE_CATALOGOS_ESTRATOS,
     "ce_diccionarios_datos": DICCIONARIO,
-    "cp_datos": CP_DATOS_KEYS,
+    "cp_datos": CP_DATOS,
     "cp_diccionarios_datos": DICCIONARIO,
     "dof_asignaciones": DOF_ASIGNACIONES,
 }
 
 # Lookup tables loaded next to the sources (the tutorial's key-indicator seed).
 SEED_SCHEMAS: dict[str, T.StructType] = {"indicadores_clave": INDICADORES_CLAVE}
-
-# Tables whose non-key columns are all indicators.
-OPEN_WIDTH_TABLES = {"cp_datos"}
