@@ -7,8 +7,9 @@ double in width, so a count of a million needs twenty of them. A component's val
 time of its first point below the counted weight.
 
 Groups of components form bands. Documents that share a band meet in a bucket, where they are
-compared with one member at a time and never all with each other. The bags' real overlap
-decides on a link, and linked documents form a class.
+first compared with one member. Those that this leaves in different classes meet each other in
+small buckets, and random members in large ones. The bags' real overlap decides on a link, and
+linked documents form a class.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ LEAST_SIMILARITY = 0.8
 BANDS = 20
 BAND_SIZE = 4
 COMPONENTS = BANDS * BAND_SIZE
-# Members of each class in a bucket that meet another class at a time.
+# In buckets of at most so many texts, all members of different classes are compared.
+FEW = 32
+# Members of each class in a larger bucket that meet another class at a time.
 DRAWS = 10
 
 _ODD = 0x9E3779B97F4A7C15
@@ -226,6 +229,11 @@ def connected_classes(links: DataFrame) -> DataFrame:
     return stars.union(stars.select("root", "root").distinct())
 
 
+def _placed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts in each bucket with the root of their class."""
+    return members.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+
+
 def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row: the smallest id in its class of near duplicates.
 
@@ -234,8 +242,9 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     always in one class. A document without words or without any partner is a class of its own
     (``class_id`` is its id). Repeated rows are each returned.
 
-    In each bucket all members are compared with the same one. Members of other classes then
-    get ten other partners each, and again for as long as this finds further links.
+    In each bucket all members are compared with the same one. In a bucket of few texts, those
+    of different classes are then all compared. In larger ones each class gets ten random
+    partners, and again for as long as this finds further links.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark)}/sketches-{uuid.uuid4().hex}"
@@ -243,28 +252,34 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     sketches = spark.read.parquet(path)
     known = sketches.where(F.col("node").isNotNull())
     places = known.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = cut_lineage(places.join(cut_lineage(shared.select("bucket", "first")), "bucket"))
+    shared = places.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last")
+    members = cut_lineage(places.join(cut_lineage(shared.select("bucket", "first", "n")), "bucket"))
     contested = members.select("node").distinct()
     bags = cut_lineage(known.select("node", "bag").join(contested, "node", "left_semi").dropDuplicates(["node"]))
     pairs = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = cut_lineage(_verified(pairs, bags, least))
+    classes = cut_lineage(connected_classes(links))
+    one = _placed(members.where(F.col("n") <= FEW), classes)
+    other = one.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    pairs = one.join(other, "bucket").where("node < b AND root != root_b").select(F.col("node").alias("a"), "b").distinct()
+    found = cut_lineage(_verified(pairs, bags, least))
+    large = members.where(F.col("n") > FEW)
     attempt = 0
-    while True:
+    while attempt == 0 or not found.isEmpty():
+        links = links.union(found)
         classes = cut_lineage(connected_classes(links))
         attempt += 1
-        placed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
         # Several draws of one member for each class in a bucket, others each time.
         drawn = F.struct(F.xxhash64("node", "bucket", "draw").alias("order"), "node")
         draws = F.explode(F.sequence(F.lit(attempt * DRAWS), F.lit(attempt * DRAWS + DRAWS - 1))).alias("draw")
-        delegates = placed.select("*", draws).groupBy("bucket", "draw", "root").agg(F.min(drawn)["node"].alias("node"))
-        hosts = delegates.groupBy("bucket", "draw").agg(F.min(F.struct("root", "node")).alias("host"), F.max("root").alias("last"))
-        hosts = cut_lineage(hosts.where("host.root < last").select("bucket", "draw", F.col("host.root").alias("host"), F.col("host.node").alias("a")))
+        delegates = _placed(large, classes).select("*", draws).groupBy("bucket", "draw", "root").agg(F.min(drawn).alias("drawn"))
+        delegates = delegates.select("bucket", "draw", "root", "drawn.order", "drawn.node")
+        # The others meet a random member of the bucket or, every second time, of a random class.
+        order = F.when(F.col("draw") % 2 == 0, F.col("order")).otherwise(F.xxhash64("root", "bucket", "draw"))
+        hosts = delegates.groupBy("bucket", "draw").agg(F.min(F.struct(order.alias("order"), "root", "node")).alias("host"), F.min("root").alias("first"), F.max("root").alias("last"))
+        hosts = cut_lineage(hosts.where("first < last").select("bucket", "draw", F.col("host.root").alias("host"), F.col("host.node").alias("a")))
         pairs = delegates.join(hosts, ["bucket", "draw"]).where("root != host").select("a", F.col("node").alias("b")).distinct()
         found = cut_lineage(_verified(pairs, bags, least))
-        if found.isEmpty():
-            break
-        links = links.union(found)
     rooted = sketches.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("root", "node").alias("root"))
     smallest = cut_lineage(rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("class_id")))
     return rooted.join(smallest, "root", "left").select(F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"))
