@@ -8,14 +8,15 @@ time of its first point below the counted weight.
 
 Groups of components form bands. Documents that share a band meet in a bucket, where they are
 first compared with one member. Those that this leaves in different classes meet each other in
-small buckets, and random members in large ones. The bags' real overlap decides on a link, and
-linked documents form a class.
+small buckets, and random members in large ones. Short marks of the signatures rule out most
+pairs that are not similar; the bags' real overlap decides on a link, and linked documents form
+a class.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -33,6 +34,8 @@ LEAST_SIMILARITY = 0.8
 BANDS = 20
 BAND_SIZE = 4
 COMPONENTS = BANDS * BAND_SIZE
+# Signatures of two bags of similarity 0.8 agree in fewer components with a probability of 1 in 300,000.
+LEAST_AGREEING = 46
 # In buckets of at most so many texts, all members of different classes are compared.
 FEW = 32
 # Members of each class in a larger bucket that meet another class at a time.
@@ -138,11 +141,12 @@ def bag_signatures(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, n:
 
 
 def sketch(texts: list[str | None]) -> dict[str, object]:
-    """Of each text: a fingerprint of its words, its bands, and its bag of word runs.
+    """Of each text: a fingerprint of its words, its bands, its marks, and its bag of word runs.
 
     The fingerprint is the same for texts with the same bag. The bag holds a sorted 32-bit
     hash for every occurrence: the second occurrence of a run has another one than the first,
     so that bags can be compared as sets. A text without words has no fingerprint and no bands.
+    The marks are a byte for each component of the signature.
     """
     owner, items, counts = run_counts(texts)
     n = len(texts)
@@ -150,6 +154,7 @@ def sketch(texts: list[str | None]) -> dict[str, object]:
     bands = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
     for column in range(BAND_SIZE):
         bands = _mixed(bands * np.uint64(_ODD) + values[:, :, column])
+    marks = (_mixed(values) >> np.uint64(56)).astype(np.uint8)
     each = np.repeat(np.arange(len(items)), counts)
     occurrence = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
     entries = _mixed(items[each] + occurrence.astype(np.uint64) * np.uint64(_ODD))
@@ -162,6 +167,7 @@ def sketch(texts: list[str | None]) -> dict[str, object]:
     return {
         "node": [int(p) if size else None for p, size in zip(prints, sizes, strict=True)],
         "bands": [row if size else None for row, size in zip(bands.view(np.int64), sizes, strict=True)],
+        "marks": [row.tobytes() for row in marks],
         "bag": [bags[end - size : end].tobytes() for end, size in zip(ends, sizes, strict=True)],
     }
 
@@ -174,21 +180,31 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / max(1, len(both) - shared)
 
 
-def _verified(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
-    """The pairs of nodes (``a``, ``b``) whose bags are similar enough."""
+def _alike(pairs: DataFrame, nodes: DataFrame, column: str, alike: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) whose values of ``column`` are ``alike``."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Python's view of one column at a time; sizes rule out most of the dissimilar pairs.
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = x.as_buffer(), y.as_buffer()
-                good.append(min(x.size, y.size) >= least * max(x.size, y.size) and similarity(x, y) >= least)
+            # Python's view of one pair at a time.
+            good = [alike(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    of_b = bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b"))
-    of_a = bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a"))
-    return pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "bag_a", "bag_b").mapInArrow(check, "a long, b long")
+    of_b = nodes.select(F.col("node").alias("b"), F.col(column).alias("of_b"))
+    of_a = nodes.select(F.col("node").alias("a"), F.col(column).alias("of_a"))
+    return cut_lineage(pairs.join(of_b, "b").join(of_a, "a").select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long"))
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """The pairs of nodes whose bags are similar enough; the long bags are only fetched for likely pairs."""
+
+    def likely(a: bytes, b: bytes) -> bool:
+        return int((np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)).sum()) >= LEAST_AGREEING
+
+    def similar(a: bytes, b: bytes) -> bool:
+        return min(len(a), len(b)) >= least * max(len(a), len(b)) and similarity(a, b) >= least
+
+    left = _alike(pairs, nodes, "marks", likely)
+    return left if left.isEmpty() else _alike(left, nodes, "bag", similar)
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,6 +250,23 @@ def _placed(members: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
 
 
+def _drawn_pairs(placed: DataFrame, draws: int, seed: int) -> DataFrame:
+    """Pairs of random members of different classes (``root``) in each bucket, ``draws`` for each class.
+
+    All classes of a bucket meet the same member in a draw: a random one of the bucket or, every
+    second time, of a random class, so that small classes meet each other too.
+    """
+    picks = [F.min(F.struct(F.xxhash64("node", "bucket", F.lit(seed * DRAWS + i)).alias("order"), "node")) for i in range(draws)]
+    delegates = cut_lineage(placed.groupBy("bucket", "root").agg(F.array(*picks).alias("picks")))
+    several = delegates.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
+    drawn = delegates.join(several.select("bucket"), "bucket").select("bucket", "root", F.posexplode("picks").alias("draw", "pick"))
+    drawn = drawn.select("bucket", "root", "draw", "pick.node", "pick.order")
+    order = F.when((F.col("draw") + seed) % 2 == 1, F.col("order")).otherwise(F.xxhash64("root", "bucket", F.lit(seed), "draw"))
+    hosts = drawn.groupBy("bucket", "draw").agg(F.min(F.struct(order.alias("order"), "root", "node")).alias("host"))
+    hosts = cut_lineage(hosts.select("bucket", "draw", F.col("host.root").alias("host"), F.col("host.node").alias("a")))
+    return drawn.join(hosts, ["bucket", "draw"]).where("root != host").select("a", F.col("node").alias("b")).distinct()
+
+
 def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row: the smallest id in its class of near duplicates.
 
@@ -242,44 +275,37 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     always in one class. A document without words or without any partner is a class of its own
     (``class_id`` is its id). Repeated rows are each returned.
 
-    In each bucket all members are compared with the same one. In a bucket of few texts, those
-    of different classes are then all compared. In larger ones each class gets ten random
-    partners, and again for as long as this finds further links.
+    Each text is first compared with the smallest one that it shares a bucket with. In a bucket
+    of few texts, those of different classes are then all compared. In larger ones each class
+    gets random partners, for as long as this finds further links, and ten at a time in the end.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark)}/sketches-{uuid.uuid4().hex}"
-    per_document(docs, [F.col(doc_id).alias("id")], text, "node long, bands array<long>, bag binary", sketch).write.parquet(path)
+    per_document(docs, [F.col(doc_id).alias("id")], text, "node long, bands array<long>, marks binary, bag binary", sketch).write.parquet(path)
     sketches = spark.read.parquet(path)
     known = sketches.where(F.col("node").isNotNull())
     places = known.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last")
     members = cut_lineage(places.join(cut_lineage(shared.select("bucket", "first", "n")), "bucket"))
     contested = members.select("node").distinct()
-    bags = cut_lineage(known.select("node", "bag").join(contested, "node", "left_semi").dropDuplicates(["node"]))
-    pairs = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = cut_lineage(_verified(pairs, bags, least))
+    nodes = cut_lineage(known.select("node", "marks", "bag").join(contested, "node", "left_semi").dropDuplicates(["node"]))
+    nearest = members.where("node != first").groupBy("node").agg(F.min("first").alias("a")).select("a", F.col("node").alias("b"))
+    links = _verified(nearest, nodes, least)
     classes = cut_lineage(connected_classes(links))
     one = _placed(members.where(F.col("n") <= FEW), classes)
     other = one.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
     pairs = one.join(other, "bucket").where("node < b AND root != root_b").select(F.col("node").alias("a"), "b").distinct()
-    found = cut_lineage(_verified(pairs, bags, least))
-    large = members.where(F.col("n") > FEW)
-    attempt = 0
-    while attempt == 0 or not found.isEmpty():
-        links = links.union(found)
-        classes = cut_lineage(connected_classes(links))
+    found, large, attempt, draws = _verified(pairs, nodes, least), members.where(F.col("n") > FEW), 0, 1
+    while True:
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = cut_lineage(connected_classes(links))
+        elif attempt and draws == DRAWS:
+            break
+        elif attempt:
+            draws = DRAWS
         attempt += 1
-        # Several draws of one member for each class in a bucket, others each time.
-        drawn = F.struct(F.xxhash64("node", "bucket", "draw").alias("order"), "node")
-        draws = F.explode(F.sequence(F.lit(attempt * DRAWS), F.lit(attempt * DRAWS + DRAWS - 1))).alias("draw")
-        delegates = _placed(large, classes).select("*", draws).groupBy("bucket", "draw", "root").agg(F.min(drawn).alias("drawn"))
-        delegates = delegates.select("bucket", "draw", "root", "drawn.order", "drawn.node")
-        # The others meet a random member of the bucket or, every second time, of a random class.
-        order = F.when(F.col("draw") % 2 == 0, F.col("order")).otherwise(F.xxhash64("root", "bucket", "draw"))
-        hosts = delegates.groupBy("bucket", "draw").agg(F.min(F.struct(order.alias("order"), "root", "node")).alias("host"), F.min("root").alias("first"), F.max("root").alias("last"))
-        hosts = cut_lineage(hosts.where("first < last").select("bucket", "draw", F.col("host.root").alias("host"), F.col("host.node").alias("a")))
-        pairs = delegates.join(hosts, ["bucket", "draw"]).where("root != host").select("a", F.col("node").alias("b")).distinct()
-        found = cut_lineage(_verified(pairs, bags, least))
+        found = _verified(_drawn_pairs(_placed(large, classes), draws, attempt), nodes, least)
     rooted = sketches.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("root", "node").alias("root"))
     smallest = cut_lineage(rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("class_id")))
     return rooted.join(smallest, "root", "left").select(F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"))
