@@ -1,7 +1,6 @@
 """Year-over-year change of the federal money each state receives.
 
-The monthly allocation rows are summed to one row per (year, state) before any window,
-so the window that looks back one year holds a handful of rows per state however many
+The allocation records are summed to one row per (year, state) before any window, so the window that looks back one year holds a handful of rows per state however many
 records a state has.
 """
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from statmart.operators.lookups import lookup
 from statmart.plans.models import MODELS_SQL, Pipeline
+from statmart.plans.yearly_money import YEARLY_STATE_MONEY_CTE, yearly_state_money
 
 
 def previous_year_value(df: DataFrame, key: str, year: str, value: str, name: str) -> DataFrame:
@@ -33,7 +33,7 @@ def yearly_change_by_state(spark: SparkSession, location: str) -> DataFrame:
     previous total is missing or not positive. Amounts are nominal pesos.
     """
     p = Pipeline(spark, location)
-    money = p["fct_dof_asignaciones_mensuales"].groupBy("anio", "cve_ent").agg(F.sum("monto").cast("double").alias("monto"))
+    money = yearly_state_money(p["int_dof__asignaciones"])
     with_prev = previous_year_value(money, "cve_ent", "anio", "monto", "monto_anio_anterior")
     change = F.when(F.col("monto_anio_anterior") > 0, F.col("monto") / F.col("monto_anio_anterior") - 1)
     named = lookup(with_prev, p["dim_entidades"], [("cve_ent", "cve_ent")], [("nombre_entidad", "nombre_entidad")])
@@ -45,8 +45,8 @@ def yearly_change_by_state(spark: SparkSession, location: str) -> DataFrame:
 # Reference SQL (DuckDB) of the yearly change, pairing each year with the previous one by a join.
 YEARLY_CHANGE_BY_STATE_SQL = (
     MODELS_SQL
-    + """,
-money AS (SELECT anio, cve_ent, sum(monto) AS monto FROM fct_dof_asignaciones_mensuales GROUP BY anio, cve_ent)
+    + f""",
+{YEARLY_STATE_MONEY_CTE}
 SELECT m.anio, m.cve_ent, e.nombre_entidad, m.monto, prev.monto AS monto_anio_anterior,
        CASE WHEN prev.monto > 0 THEN m.monto / prev.monto - 1 END AS variacion
 FROM money m

@@ -206,6 +206,14 @@ def activity_detail(spark: SparkSession, location: str, selection: Mapping[str,
     return top_k(agg, DETAIL_ORDER, k)
 
 
+def activity_detail_page(
+    spark: SparkSession, location: str, selection: Mapping[str, Sequence[Any]] | None = None, number: int = 1, size: int = 100
+) -> DataFrame:
+    """One page of the activity detail, with each row's 1-based position."""
+    out = page(activity_detail(spark, location, selection), DETAIL_ORDER, number, size)
+    return out.select("row_number", *DETAIL_KEYS, "valor").orderBy("row_number")
+
+
 def search_activity(
     spark: SparkSession, location: str, selection: Mapping[str, Sequence[Any]] | None = None, text: str = "comercio"
 ) -> DataFrame:
@@ -340,6 +348,14 @@ SECTOR_SUMMARY_PAGE_SQL = (
     FROM summary) WHERE row_number BETWEEN 1 AND 100"""
 )
 ACTIVITY_DETAIL_SQL = MODELS_SQL + _KEPT_SQL + _DETAIL_SQL + "SELECT * FROM detail"
+ACTIVITY_DETAIL_PAGE_SQL = (
+    MODELS_SQL
+    + _KEPT_SQL
+    + _DETAIL_SQL
+    + """SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY valor DESC, nivel_scian, descripcion_actividad, descripcion_corta) AS row_number, *
+    FROM detail) WHERE row_number BETWEEN 1 AND 100"""
+)
 SEARCH_ACTIVITY_SQL = (
     MODELS_SQL + _KEPT_SQL + _DETAIL_SQL + "SELECT * FROM detail WHERE contains(lower(descripcion_actividad), lower('comercio'))"
 )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from statmart.operators.lookups import lookup
 from statmart.plans.models import MODELS_SQL, Pipeline
 from statmart.plans.population import published_state_totals
+from statmart.plans.yearly_money import YEARLY_STATE_MONEY_CTE, yearly_state_money
 
 # Population indicator used as the denominator: total population.
 POPULATION_INDICATOR = "pobtot"
@@ -51,13 +52,13 @@ def latest_at_or_before(events: DataFrame, reference: DataFrame, key: str, time:
 def allocations_per_inhabitant(spark: SparkSession, location: str) -> DataFrame:
     """Money allocated to each state in each year, divided by the state's population.
 
-    ``monto`` is the year's total of the state's monthly allocation rows; ``anio_censo``
+    ``monto`` is the year's total of the state's latest allocation records; ``anio_censo``
     and ``poblacion`` come from the latest census at or before that year with a published
     state total (an ambiguous total gives a NULL ``poblacion``). ``monto_por_habitante``
     is NULL when the population is missing or zero.
     """
     p = Pipeline(spark, location)
-    money = p["fct_dof_asignaciones_mensuales"].groupBy("anio", "cve_ent").agg(F.sum("monto").cast("double").alias("monto"))
+    money = yearly_state_money(p["int_dof__asignaciones"])
     population = published_state_totals(p, POPULATION_INDICATOR).withColumnRenamed("total_entidad", "poblacion")
     paired = latest_at_or_before(money, population, "cve_ent", "anio", ["poblacion"]).withColumnRenamed("anio_ref", "anio_censo")
     named = lookup(paired, p["dim_entidades"], [("cve_ent", "cve_ent")], [("nombre_entidad", "nombre_entidad")])
@@ -71,7 +72,7 @@ def allocations_per_inhabitant(spark: SparkSession, location: str) -> DataFrame:
 ALLOCATIONS_PER_INHABITANT_SQL = (
     MODELS_SQL
     + f""",
-money AS (SELECT anio, cve_ent, sum(monto) AS monto FROM fct_dof_asignaciones_mensuales GROUP BY anio, cve_ent),
+{YEARLY_STATE_MONEY_CTE},
 state_totals AS (
     SELECT anio AS anio_censo, cve_ent, CASE WHEN min(valor) = max(valor) THEN min(valor) END AS poblacion
     FROM fct_censo_poblacion_entidad WHERE indicador = '{POPULATION_INDICATOR}' GROUP BY anio, cve_ent

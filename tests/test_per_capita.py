@@ -52,6 +52,26 @@ def test_as_of_equals_brute_force_on_random_rows(spark, seed):
     assert got == expected
 
 
+def test_only_the_latest_record_of_a_fund_counts(spark):
+    from statmart.domain import MONTHS
+    from statmart.plans.yearly_money import yearly_state_money
+
+    # Year, state, branch, annex, fund, record id, January, February; made up for the test.
+    records = [
+        (2024, "01", 33, 1, "a", 5, 10.0, 1.0),
+        (2024, "01", 33, 1, "a", 7, 20.0, None),  # corrects record 5
+        (2024, "01", 33, 1, "a", 7, 20.0, None),  # delivered again
+        (2024, "01", 33, None, None, 8, 3.0, 4.0),
+        (2024, "02", 33, 1, "a", 9, None, None),  # no amounts at all
+        (2025, "02", 33, 1, "a", 1, 6.0, 0.0),
+        (2025, "02", 33, 1, "a", 2, None, None),  # withdraws record 1
+        (2025, "03", 33, 1, "a", 3, 0.0, None),
+    ]
+    schema = "anio int, cve_ent string, ramo int, anexo int, fondo string, id_fuente long, " + ", ".join(f"{m} double" for m in MONTHS)
+    df = spark.createDataFrame([r + (None,) * (len(MONTHS) - 2) for r in records], schema).repartition(3)
+    assert {(r.anio, r.cve_ent): r.monto for r in yearly_state_money(df).collect()} == {(2024, "01"): 27.0, (2025, "03"): 0.0}
+
+
 def test_previous_year_value_needs_the_exact_previous_year(spark):
     from statmart.plans.allocation_trends import previous_year_value
 
