@@ -277,7 +277,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Each text is first compared with the smallest one that it shares a bucket with. In a bucket
     of few texts, those of different classes are then all compared. In larger ones each class
-    gets random partners, for as long as this finds further links, and ten at a time in the end.
+    gets one random partner and then ten at a time, for as long as this finds further links.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark)}/sketches-{uuid.uuid4().hex}"
@@ -295,17 +295,14 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     one = _placed(members.where(F.col("n") <= FEW), classes)
     other = one.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
     pairs = one.join(other, "bucket").where("node < b AND root != root_b").select(F.col("node").alias("a"), "b").distinct()
-    found, large, attempt, draws = _verified(pairs, nodes, least), members.where(F.col("n") > FEW), 0, 1
-    while True:
+    found, large, attempt = _verified(pairs, nodes, least), members.where(F.col("n") > FEW), 0
+    while attempt < 2 or not found.isEmpty():
         if not found.isEmpty():
             links = links.union(found)
             classes = cut_lineage(connected_classes(links))
-        elif attempt and draws == DRAWS:
-            break
-        elif attempt:
-            draws = DRAWS
         attempt += 1
-        found = _verified(_drawn_pairs(_placed(large, classes), draws, attempt), nodes, least)
+        # A single draw joins most classes of a large group; the others then get many partners.
+        found = _verified(_drawn_pairs(_placed(large, classes), 1 if attempt == 1 else DRAWS, attempt), nodes, least)
     rooted = sketches.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("root", "node").alias("root"))
     smallest = cut_lineage(rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("class_id")))
     return rooted.join(smallest, "root", "left").select(F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"))
