@@ -7,10 +7,10 @@ double in width, so a count of a million needs twenty of them. A component's val
 time of its first point below the counted weight.
 
 Groups of components form bands. Documents that share a band meet in a bucket, where they are
-first compared with one member. Those that this leaves in different classes meet each other in
-small buckets, and random members in large ones. Short marks of the signatures rule out most
-pairs that are not similar; the bags' real overlap decides on a link, and linked documents form
-a class.
+first compared with one member. Where this leaves different classes in a bucket, all members of
+different classes are compared, in cells of bounded size. Short marks of the signatures rule out
+most pairs that are not similar; the bags' real overlap decides on a link, and linked documents
+form a class.
 """
 
 from __future__ import annotations
@@ -36,10 +36,8 @@ BAND_SIZE = 4
 COMPONENTS = BANDS * BAND_SIZE
 # Signatures of two bags of similarity 0.8 agree in fewer components with a probability of 1 in 300,000.
 LEAST_AGREEING = 46
-# In buckets of at most so many texts, all members of different classes are compared.
-FEW = 32
-# Members of each class in a larger bucket that meet another class at a time.
-DRAWS = 10
+# Bytes of bags on each side of a cell, in which the members of a bucket are compared.
+CELL_BYTES = 2**19
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 2**64)
@@ -245,29 +243,67 @@ def connected_classes(links: DataFrame) -> DataFrame:
     return stars.union(stars.select("root", "root").distinct())
 
 
-def _placed(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The texts in each bucket with the root of their class."""
-    return members.join(classes, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+def _cells(members: DataFrame, classes: DataFrame, cell_bytes: int) -> DataFrame:
+    """The members of buckets with several classes, dealt to cells that hold all pairs of different classes.
 
-
-def _drawn_pairs(placed: DataFrame, draws: int, seed: int) -> DataFrame:
-    """Pairs of random members of different classes (``root``) in each bucket, ``draws`` for each class.
-
-    All classes of a bucket meet the same member in a draw: a random one of the bucket or, every
-    second time, of a random class, so that small classes meet each other too.
+    Members outside a bucket's largest class seek partners among all its members. Both sides are
+    cut into parts of about ``cell_bytes``, and each pair of parts is a cell.
+    """
+    placed = cut_lineage(members.join(classes, "node", "left").select("bucket", "node", "bytes", F.coalesce("root", "node").alias("root")))
+    sizes = placed.groupBy("bucket", "root").agg(F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("bytes", "root")).alias("main")
+    buckets = sizes.groupBy("bucket").agg(largest, F.sum("bytes").alias("all"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = lambda size: F.ceil(size / cell_bytes).cast("int")
+    buckets = buckets.select("bucket", F.col("main.root").alias("main"), parts(F.col("all")).alias("parts"), parts(F.col("all") - F.col("main.bytes")).alias("seeking"))
+    dealt = placed.join(buckets, "bucket").withColumns(
+        {
+            "outside": F.col("root") != F.col("main"),
+            "row": F.pmod(F.xxhash64("node", F.lit(1)), "seeking"),
+            "column": F.pmod(F.xxhash64("node", F.lit(2)), "parts"),
+        }
+    )
+    met = "transform(sequence(0, seeking - 1), r -> struct(r AS row, column AS column, outside AND r = row AS seeks, true AS met))"
+    seeks = "transform(filter(sequence(0, parts - 1), c -> outside AND c != column), c -> struct(row AS row, c AS column, true AS seeks, false AS met))"
+    typed = "array<struct<row:int,column:int,seeks:boolean,met:boolean>>"
+    return dealt.select("bucket", "node", "root", F.explode(F.expr(f"concat(cast({met} AS {typed}), cast({seeks} AS {typed}))")).alias("cell")).select("bucket", "node", "root", "cell.*")
+
+
+def cell_links(cell: pa.Table, least: float) -> pa.Table:
+    """Links that join all similar members (``seeks`` with ``met``) of different classes in a cell.
+
+    A pair that also shares an earlier band is left to that band's bucket.
     """
-    picks = [F.min(F.struct(F.xxhash64("node", "bucket", F.lit(seed * DRAWS + i)).alias("order"), "node")) for i in range(draws)]
-    delegates = cut_lineage(placed.groupBy("bucket", "root").agg(F.array(*picks).alias("picks")))
-    several = delegates.groupBy("bucket").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
-    drawn = delegates.join(several.select("bucket"), "bucket").select("bucket", "root", F.posexplode("picks").alias("draw", "pick"))
-    drawn = drawn.select("bucket", "root", "draw", "pick.node", "pick.order")
-    order = F.when((F.col("draw") + seed) % 2 == 1, F.col("order")).otherwise(F.xxhash64("root", "bucket", F.lit(seed), "draw"))
-    hosts = drawn.groupBy("bucket", "draw").agg(F.min(F.struct(order.alias("order"), "root", "node")).alias("host"))
-    hosts = cut_lineage(hosts.select("bucket", "draw", F.col("host.root").alias("host"), F.col("host.node").alias("a")))
-    return drawn.join(hosts, ["bucket", "draw"]).where("root != host").select("a", F.col("node").alias("b")).distinct()
-
-
-def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
+    seeks, met = (cell[name].to_numpy(zero_copy_only=False) for name in ("seeks", "met"))
+    node, root = cell["node"].to_numpy(), cell["root"].to_numpy().copy()
+    marks = np.frombuffer(b"".join(cell["marks"].to_pylist()), np.uint8).reshape(-1, COMPONENTS)
+    bands = cell["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    earlier = bands[:, : int(np.argmax(bands[0] == cell["bucket"][0].as_py()))]
+    bags = cell["bag"].to_pylist()
+    size = np.array([len(bag) // 4 for bag in bags])
+    ends = np.cumsum(size)
+    links: list[tuple[int, int]] = []
+    entries = held = None
+    for i in np.flatnonzero(seeks):
+        likely = met & (root != root[i]) & (np.minimum(size, size[i]) >= least * np.maximum(size, size[i]))
+        likely[likely] = (marks[likely] == marks[i]).sum(axis=1) >= LEAST_AGREEING
+        likely[likely] = ~(earlier[likely] == earlier[i]).any(axis=1)
+        if not likely.any():
+            continue
+        if entries is None:
+            values, entries = np.unique(np.frombuffer(b"".join(bags), np.uint32), return_inverse=True)
+            held = np.zeros(len(values), np.int32)
+        own = entries[ends[i] - size[i] : ends[i]]
+        held[own] = 1
+        shared = np.add.reduceat(held[entries], ends - size)
+        held[own] = 0
+        for j in np.flatnonzero(likely & (shared >= least * (size + size[i] - shared))):
+            if root[j] != root[i]:
+                links.append((int(node[i]), int(node[j])))
+                root[root == root[j]] = root[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_SIMILARITY, cell_bytes: int = CELL_BYTES) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row: the smallest id in its class of near duplicates.
 
     Two documents are linked when the weighted Jaccard similarity of their runs of five words
@@ -275,34 +311,24 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     always in one class. A document without words or without any partner is a class of its own
     (``class_id`` is its id). Repeated rows are each returned.
 
-    Each text is first compared with the smallest one that it shares a bucket with. In a bucket
-    of few texts, those of different classes are then all compared. In larger ones each class
-    gets one random partner and then ten at a time, for as long as this finds further links.
+    Each text is first compared with the smallest one of each bucket that it is in. Then all texts
+    of a bucket that are still in different classes are compared, in cells of about ``cell_bytes``.
     """
     spark = docs.sparkSession
     path = f"{shared_dir(spark)}/sketches-{uuid.uuid4().hex}"
     per_document(docs, [F.col(doc_id).alias("id")], text, "node long, bands array<long>, marks binary, bag binary", sketch).write.parquet(path)
     sketches = spark.read.parquet(path)
     known = sketches.where(F.col("node").isNotNull())
-    places = known.select("node", "bands").dropDuplicates(["node"]).select("node", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last")
-    members = cut_lineage(places.join(cut_lineage(shared.select("bucket", "first", "n")), "bucket"))
+    places = known.select("node", "bands", F.octet_length("bag").alias("bytes")).dropDuplicates(["node"]).select("node", "bytes", F.explode("bands").alias("bucket"))
+    shared = places.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    members = cut_lineage(places.join(shared.select("bucket", "first"), "bucket"))
     contested = members.select("node").distinct()
-    nodes = cut_lineage(known.select("node", "marks", "bag").join(contested, "node", "left_semi").dropDuplicates(["node"]))
-    nearest = members.where("node != first").groupBy("node").agg(F.min("first").alias("a")).select("a", F.col("node").alias("b"))
+    nodes = cut_lineage(known.select("node", "bands", "marks", "bag").join(contested, "node", "left_semi").dropDuplicates(["node"]))
+    nearest = members.where("node != first").groupBy("node", "first").count().select(F.col("first").alias("a"), F.col("node").alias("b"))
     links = _verified(nearest, nodes, least)
-    classes = cut_lineage(connected_classes(links))
-    one = _placed(members.where(F.col("n") <= FEW), classes)
-    other = one.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    pairs = one.join(other, "bucket").where("node < b AND root != root_b").select(F.col("node").alias("a"), "b").distinct()
-    found, large, attempt = _verified(pairs, nodes, least), members.where(F.col("n") > FEW), 0
-    while attempt < 2 or not found.isEmpty():
-        if not found.isEmpty():
-            links = links.union(found)
-            classes = cut_lineage(connected_classes(links))
-        attempt += 1
-        # A single draw joins most classes of a large group; the others then get many partners.
-        found = _verified(_drawn_pairs(_placed(large, classes), 1 if attempt == 1 else DRAWS, attempt), nodes, least)
+    cells = _cells(members, connected_classes(links), cell_bytes).join(nodes, "node")
+    found = cells.groupBy("bucket", "row", "column").applyInArrow(lambda cell: cell_links(cell, least), "a long, b long")
+    classes = cut_lineage(connected_classes(links.union(cut_lineage(found))))
     rooted = sketches.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("root", "node").alias("root"))
     smallest = cut_lineage(rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("class_id")))
     return rooted.join(smallest, "root", "left").select(F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"))
