@@ -224,7 +224,7 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node of its component, for all nodes of the links (``a``, ``b``).
+    """``node`` and ``root``, the smallest node of its component, once for each node of the links (``a``, ``b``).
 
     Each pass first reduces the links of a task to stars. A root that another star has as a
     node then hands its nodes on, and two roots of one node are linked, until neither occurs.
@@ -239,8 +239,8 @@ def connected_classes(links: DataFrame) -> DataFrame:
         shared = stars.join(least.where("n > 1"), "node").where("root > least").select(F.col("least").alias("a"), F.col("root").alias("b"), F.lit(True).alias("moved"))
         edges = cut_lineage(moved.union(shared))
         open_ = not edges.where("moved").isEmpty()
-    stars = edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
-    return stars.union(stars.select("root", "root").distinct())
+    # Several tasks may have found the same star; ``least`` has each of its nodes once.
+    return least.select("node", F.col("least").alias("root")).union(least.select("least", "least").distinct())
 
 
 def _cells(members: DataFrame, classes: DataFrame, cell_bytes: int) -> DataFrame:
