@@ -1,15 +1,16 @@
 """Licences in documents, by a positional index over the rare words of licence notices.
 
 The words of the notices are weighted by how few documents have them. For each document the
-rarest ones that it holds are looked up in the index; a notice is a candidate where enough of
-its rare words stand at the same distances as in the notice. It counts if its key phrase
-stands at its place as well. All of it is SQL; documents without a rare word only have
-their words split.
+rarest ones of a notice that it holds are looked up in the index; the notice is a candidate where
+enough of them stand at the same distances as in the notice. It counts if its key phrase
+stands at its place as well. All of it is SQL; documents without the rarest word of any key
+phrase only have their words split.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,9 @@ NOTICES = (
     ("mit", "released under the mit license", "mit license"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 )
-# A notice is looked up by this many of its words, those that the fewest documents have.
-INDEXED_WORDS = 4
-# Share of a notice's indexed words that must stand in place.
+# A notice is looked up by this many of its words: of those in the document, the rarest ones.
+LOOKED_UP_WORDS = 4
+# Share of the looked up words that must stand in place.
 LEAST_IN_PLACE = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -67,12 +68,12 @@ def word_rarity(docs: DataFrame, words: str) -> dict[str, float]:
     return {word: math.log((found.get("", 0) + 1) / (found.get(word, 0) + 1)) for word in vocabulary}
 
 
-def rarest_words(phrase: str, rarity: dict[str, float]) -> list[str]:
-    """The words of a notice or phrase that it is looked up by, rarest first."""
-    return sorted(set(phrase.split()), key=lambda word: (-rarity[word], word))[:INDEXED_WORDS]
+def by_rarity(phrase: str, rarity: dict[str, float]) -> list[str]:
+    """The distinct words of a notice or phrase, rarest first."""
+    return sorted(set(phrase.split()), key=lambda word: (-rarity[word], word))
 
 
-def _places(words: Column, word: str) -> Column:
+def _places(words: Column, word: str | Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.element_at(words, i + 1) == word)
 
 
@@ -93,36 +94,44 @@ def _moved(places: Column, by: int) -> Column:
     return F.transform(places, lambda i: i + by)
 
 
+def _given(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is computed once, however often the function uses it."""
+    return F.element_at(F.transform(F.array(value), function), 1)
+
+
 def _notice(words: Column, label: str, notice: str, key: str, rarity: dict[str, float]) -> Column:
-    """Label, start and share of indexed words for each place of one notice in the text."""
-    parts, empty = notice.split(), F.array().cast(_PLACE)
-    rare = rarest_words(notice, rarity)
-    # Where the notice would start, for every place of an indexed word: those that agree are its hits.
-    starts = F.flatten(F.array(*[_moved(_places(words, word), -parts.index(word)) for word in rare]))
-    verified = F.array_intersect(starts, _moved(_starts(words, key), -len(notice[: notice.index(key)].split())))
+    """Label, start and share of looked up words in place for each place of one notice in the text."""
+    parts = notice.split()
+    index = F.create_map(*[c for word in set(parts) for c in (F.lit(word), F.array(*[F.lit(i) for i, part in enumerate(parts) if part == word]))])
+    rarest_first = F.array(*[F.lit(word) for word in by_rarity(notice, rarity)])
+
+    def starts_by(word: Column) -> Column:
+        """Where the notice would start, for every place of a word in the text and in the notice."""
+        return _given(_places(words, word), lambda places: F.array_distinct(F.flatten(F.transform(F.element_at(index, word), lambda at: F.transform(places, lambda i: i - at)))))
 
-    def place(start: Column) -> Column:
-        share = F.size(F.filter(starts, lambda other: other == start)) / len(rare)
-        return F.struct(F.lit(label).alias("label"), start.alias("at"), share.alias("share"))
+    def judged(starts: Column, held: Column) -> Column:
+        in_place = lambda start: F.size(F.filter(starts, lambda other: other == start)) / F.size(held)
+        return F.transform(keyed_starts, lambda start: F.struct(F.lit(label).alias("label"), start.alias("at"), in_place(start).alias("share")))
 
-    found = F.filter(F.transform(verified, place), lambda p: p["share"] >= LEAST_IN_PLACE)
-    return F.when(F.arrays_overlap(words, F.array(*[F.lit(word) for word in rare])), found).otherwise(empty)
+    keyed_starts = _moved(_starts(words, key), -len(notice[: notice.index(key)].split()))
+    held = F.slice(F.array_intersect(rarest_first, words), 1, LOOKED_UP_WORDS)
+    found = _given(held, lambda held: _given(F.flatten(F.transform(held, starts_by)), lambda starts: judged(starts, held)))
+    return F.when(F.size(keyed_starts) > 0, F.filter(found, lambda p: p["share"] >= LEAST_IN_PLACE)).otherwise(F.array().cast(_PLACE))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", name: str = "licenses") -> DataFrame:
     """``docs`` with a struct column of what the text says about its licence.
 
     ``n_words``: words of the text; ``phrases``: label and start (in words) of each naming
-    phrase; ``notices``: label, start and share of indexed words in place of each notice. A
+    phrase; ``notices``: label, start and share of looked up words in place of each notice. A
     NULL or empty text has no words and no licence. ``name`` must not be a column of ``docs``.
     """
     words, some = unused_name(docs, "__words"), unused_name(docs, "__some")
     split = docs.withColumn(words, words_of(F.col(text)))
     rarity = word_rarity(split, words)
-    # Documents without any indexed word of a notice or phrase need no further look.
-    indexed = {word for _, notice, _ in NOTICES for word in rarest_words(notice, rarity)}
-    indexed |= {rarest_words(phrase, rarity)[0] for phrase in PHRASES}
-    signs = F.array(*[F.lit(word) for word in sorted(indexed)])
+    # Documents without the rarest word of any key or naming phrase need no further look.
+    needed = {by_rarity(phrase, rarity)[0] for phrase in [*PHRASES, *(key for _, _, key in NOTICES)]}
+    signs = F.array(*[F.lit(word) for word in sorted(needed)])
     marked = split.withColumn(some, F.when(F.arrays_overlap(words, signs), F.col(words)).otherwise(F.array().cast("array<string>")))
     found = F.col(some)
     phrases = F.flatten(F.array(*[_labelled(_starts(found, phrase), label) for phrase, label in PHRASES.items()]))
@@ -138,7 +147,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", name: str = "licenses") -
 def document_licenses(spark: SparkSession, location: str) -> DataFrame:
     """The licence labels of every document and where its naming phrases stand.
 
-    The score is the best share of a notice's indexed words in place, and 1 for a naming phrase.
+    The score is the best share of a notice's looked up words in place, and 1 for a naming phrase.
     """
     found = scan_licenses(read_table(spark, location, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
     places, labels = F.transform("phrases", lambda p: p["at"].cast("long")), F.transform("phrases", lambda p: p["label"])
