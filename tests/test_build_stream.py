@@ -93,3 +93,17 @@ def test_annual_refresh_keeps_repeats_and_ignores_reruns(spark, sf001, scratch):
     raw.where(F.col("id") % 2 == 1).write.parquet(f"{landing}/b")
     done = stream.refresh_annual_fact(spark, f"{landing}/*/*.parquet", out, ckpt)
     assert _rows(done) == _rows(Pipeline(spark, sf001)["fct_asignaciones_federales"])
+
+
+def test_annual_stream_follows_rewritten_and_added_files(spark, sf001, scratch):
+    raw = RawTables(spark, sf001)["dof_asignaciones"]
+    table = f"{scratch}/raw/dof_asignaciones.parquet"
+    expected = lambda rows: _rows(stream.valid_annual_rows(rows))
+    raw.where("id % 3 = 0").write.parquet(table)
+    first = _rows(stream.annual_fact_from_stream(spark, f"{scratch}/raw"))
+    assert first == expected(raw.where("id % 3 = 0"))
+    raw.where("id % 3 = 1").write.mode("overwrite").parquet(table)
+    assert _rows(stream.annual_fact_from_stream(spark, f"{scratch}/raw")) == expected(raw.where("id % 3 = 1"))
+    raw.where("id % 3 <> 1").write.mode("append").parquet(table)
+    for _ in range(2):
+        assert _rows(stream.annual_fact_from_stream(spark, f"{scratch}/raw")) == expected(raw)
