@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import bucket_of, read_table
+from statmart.llm.batches import read_table
 from statmart.llm.decontamination import mark_contaminated
 from statmart.llm.language_id import NO_LANGUAGE, fit_profiles, predict_languages
 from statmart.llm.near_duplicates import drop_near_duplicates
@@ -21,8 +21,13 @@ from statmart.session import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: NULL and empty texts, and those without letters."""
-    profiles = fit_profiles(docs.where(bucket_of("doc_id", 3) != 1))
+    """Drop documents in no known language: NULL and empty texts, and those without letters.
+
+    The languages are learned from all labelled documents. Where none is, any text with a letter stays.
+    """
+    profiles = fit_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     every = [F.col(f"`{name}`") for name in docs.columns]
     return predict_languages(docs.select(F.struct(*every).alias("row"), "text"), profiles, ["row"]).where(F.col("lang_pred") != NO_LANGUAGE).select("row.*")
 
