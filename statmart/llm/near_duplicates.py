@@ -313,7 +313,10 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Each text is first compared with the smallest one of each bucket that it is in. Then all texts
     of a bucket that are still in different classes are compared, in cells of about ``cell_bytes``.
+    The bands find documents of similarity 0.8 and above, so a lower ``least`` is an error.
     """
+    if least < LEAST_SIMILARITY:
+        raise ValueError(f"least must be at least {LEAST_SIMILARITY}, as less similar documents may share no band: {least}")
     spark = docs.sparkSession
     path = f"{shared_dir(spark)}/sketches-{uuid.uuid4().hex}"
     per_document(docs, [F.col(doc_id).alias("id")], text, "node long, bands array<long>, marks binary, bag binary", sketch).write.parquet(path)
