@@ -40,6 +40,9 @@ CE_KEY_INDICATORS = tuple(
     "ue h001a h000a h010a h020a a111a a121a a131a a211a a221a a700a a800a k000a i000a j000a".split()
 )
 
+# The value columns of the economic census's detail table, in its order.
+CE_DETAIL_INDICATORS = tuple("ue h001a h000a h010a h020a a111a a121a a131a a211a a221a a700a a800a k000a i000a j000a".split())
+
 # The ten indicators kept by the reduced (tutorial) economic-census tables.
 TUTORIAL_CE_INDICATORS = ("ue", "h001a", "h000a", "i000a", "j000a", "k000a", "a111a", "m000a", "p000a", "q000a")
 
@@ -172,3 +175,62 @@ CP_INDICATORS = tuple(
     vph_telef vph_cel vph_inter vph_stvp vph_spmvpi vph_cvj vph_sinrtv vph_sinltc vph_sincint vph_sintic
     """.split()
 )
+
+# Descriptions of the mart tables' columns, as analysts see them; other columns have none.
+MART_DESCRIPTIONS: dict[str, dict[str, str]] = {
+    "dim_entidades": {
+        "cve_ent": "Clave de entidad (2 caracteres, 01-32)",
+        "nombre_entidad": "Nombre oficial de la entidad",
+    },
+    "dim_municipios": {
+        "cvegeo": "Clave geoestadística de 5 caracteres (cve_ent || cve_mun)",
+        "cve_ent": "Clave de entidad",
+    },
+    "dim_scian": {
+        "codigo": "Código SCIAN de la actividad",
+        "descripcion": "Descripción de la actividad económica",
+        "nivel": "Nivel en la jerarquía: sector, subsector, rama, subrama, clase",
+        "codigo_padre": "Código del nivel superior (NULL para sectores)",
+        "codigo_sector": "Código del sector (maneja compuestos: 31-33, 48-49)",
+        "descripcion_sector": "Descripción del sector para labels en BI",
+    },
+    "dim_estratos": {"id_estrato": "Clave del estrato"},
+    "dim_ce_indicadores": {
+        "nombre_columna": "Nombre del indicador (minúsculas, coincide con columnas de fct_censo_economico)",
+    },
+    "dim_cp_indicadores": {
+        "nombre_columna": "Nombre del indicador (minúsculas, coincide con columnas de fct_censo_poblacion_*)",
+    },
+    "dim_fondos_federales": {},
+    "fct_censo_economico": {
+        "censo_economico_sk": "Clave sustituta sobre el grano completo",
+        "nivel_geografico": "Nivel geográfico: nacional, entidad o municipio",
+        "nivel_scian": "Nivel SCIAN: sector, subsector, rama, subrama, clase",
+        "codigo_sector": "Código del sector SCIAN (maneja compuestos: 31-33, 48-49)",
+    },
+    "fct_censo_poblacion_municipio": {
+        "indicador": "Nombre del indicador (ej. pobtot, pobfem, pea)",
+        "descripcion": "Descripción del indicador",
+        "valor": "Valor numérico del indicador",
+    },
+    "fct_censo_poblacion_entidad": {
+        "indicador": "Nombre del indicador (ej. pobtot, pobfem, pea)",
+        "descripcion": "Descripción del indicador",
+        "valor": "Valor numérico del indicador",
+    },
+    "fct_asignaciones_federales": {
+        "asignacion_sk": "Clave sustituta",
+        "cve_ent": "Clave de entidad",
+    },
+    "fct_dof_asignaciones_mensuales": {
+        "mes_nombre": "Nombre del mes en español (enero-diciembre)",
+        "mes_numero": "Número del mes (1-12) para ordenamiento cronológico",
+        "cve_ent": "Clave de entidad",
+        "nombre_entidad": "Nombre de la entidad federativa (via dim_entidades)",
+        "tipo_ramo": "Tipo de ramo presupuestal (via dim_fondos_federales)",
+        "monto": "Monto asignado para el mes",
+    },
+}
+
+# Population indicators that are ratios: they don't add up over areas.
+CP_RATIO_INDICATORS = ("rel_h_m", "prom_hnv", "graproes", "graproes_f", "graproes_m", "prom_ocup", "pro_ocup_c")

@@ -1,15 +1,14 @@
 """Declared schemas of the raw source tables.
 
 Codes are always text (they carry leading zeros), indicators and amounts are doubles.
-The population census publishes one column per indicator; its indicator set is taken
-from the table itself (every column that is not a key), so only its keys are declared.
+Both censuses publish one column per indicator; all of them are declared.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from statmart.domain import CE_INDICATORS, CP_INDICATORS, CP_KEY_COLUMNS, MONTHS
+from statmart.domain import CE_DETAIL_INDICATORS, CE_INDICATORS, CP_INDICATORS, CP_KEY_COLUMNS, MONTHS
 
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
 
@@ -85,3 +84,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 # Lookup tables loaded next to the sources (the tutorial's key-indicator seed).
 SEED_SCHEMAS: dict[str, T.StructType] = {"indicadores_clave": INDICADORES_CLAVE}
+
+# The economic census at its finest detail: class, municipality and size band, without totals.
+CE_DETALLE_CLASES = _schema(
+    ("id", L), ("anio", I), ("entidad", S), ("municipio", S), ("codigo", S), ("id_estrato", S), *[(c, D) for c in CE_DETAIL_INDICATORS]
+)
+DETAIL_SCHEMAS: dict[str, T.StructType] = {"ce_detalle_clases": CE_DETALLE_CLASES}

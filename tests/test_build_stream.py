@@ -1,14 +1,17 @@
 """Mart build: atomic replacement, restart after a stop, layouts; streaming and batch agree."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from statmart.plans import build
 from statmart.plans.models import MARTS, Pipeline
+from statmart.plans.views import publish_views
 from statmart.sources.raw import RawTables
-from statmart.sources.store import TableStore
+from statmart.sources.schemas import RAW_SCHEMAS
+from statmart.sources.store import Layout, TableStore
 from statmart.streaming import allocations as stream
 
 
@@ -70,40 +73,126 @@ def test_rewrite_keeps_readers_on_a_whole_version(spark, sf001, scratch):
     assert TableStore(spark, f"{scratch}/v").read("dim_estratos").count() == 1
 
 
-def test_stream_in_arrivals_equals_batch_and_restarts_cleanly(spark, sf001, scratch):
-    raw = RawTables(spark, sf001)["dof_asignaciones"]
-    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    # later years and corrections arrive first, the older ones after them
-    raw.where(F.col("anio") >= 2023).write.parquet(f"{landing}/a")
-    first = stream.refresh_monthly_fact(spark, f"{landing}/*/*.parquet", sf001, out, ckpt).count()
-    raw.where(F.col("anio") < 2023).write.parquet(f"{landing}/b")
-    stream.refresh_monthly_fact(spark, f"{landing}/*/*.parquet", sf001, out, ckpt)
-    final = stream.refresh_monthly_fact(spark, f"{landing}/*/*.parquet", sf001, out, ckpt)
-    batch = Pipeline(spark, sf001)["fct_dof_asignaciones_mensuales"]
-    assert 0 < first < final.count()
-    assert _rows(final) == _rows(batch)
-
-
-def test_annual_refresh_keeps_repeats_and_ignores_reruns(spark, sf001, scratch):
+def _raw_folder(spark, source, folder):
+    """A raw folder whose allocation table is a folder of files; the other tables are copies."""
+    for name in RAW_SCHEMAS:
+        if name != "dof_asignaciones":
+            shutil.copy(f"{source}/{name}.parquet", os.path.join(folder, f"{name}.parquet"))
+    return f"{folder}/dof_asignaciones.parquet"
+
+
+class Reads:
+    """Batches handed to a fact, to see what a refresh reads."""
+
+    def __init__(self, monkeypatch):
+        self.rows = []
+        plain = stream.valid_annual_rows
+
+        def noted(raw):
+            self.rows.append(raw.count())
+            return plain(raw)
+
+        monkeypatch.setattr(stream, "valid_annual_rows", noted)
+
+
+def test_build_and_new_files_equal_a_full_rebuild(spark, sf001, scratch, monkeypatch):
     raw = RawTables(spark, sf001)["dof_asignaciones"]
-    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
-    raw.where(F.col("id") % 2 == 0).write.parquet(f"{landing}/a")
-    stream.refresh_annual_fact(spark, f"{landing}/*/*.parquet", out, ckpt)
-    stream.refresh_annual_fact(spark, f"{landing}/*/*.parquet", out, ckpt)
-    raw.where(F.col("id") % 2 == 1).write.parquet(f"{landing}/b")
-    done = stream.refresh_annual_fact(spark, f"{landing}/*/*.parquet", out, ckpt)
-    assert _rows(done) == _rows(Pipeline(spark, sf001)["fct_asignaciones_federales"])
+    table = _raw_folder(spark, sf001, scratch)
+    # Later years and corrections arrive first, the older ones after them.
+    raw.where("anio >= 2023").write.parquet(table)
+    build.build_marts(spark, scratch, f"{scratch}/marts")
+    store = TableStore(spark, f"{scratch}/marts")
+    facts = stream.ALLOCATION_FACTS
+    assert _rows(store.read(facts[0])) == _rows(Pipeline(spark, scratch)[facts[0]])
+
+    raw.where("anio < 2023").coalesce(1).write.mode("append").parquet(table)
+    reads = Reads(monkeypatch)
+    for _ in range(2):
+        for name in facts:
+            stream.refresh_fact(spark, scratch, store, name)
+    assert reads.rows and set(reads.rows) == {raw.where("anio < 2023").count()}
+    for name in facts:
+        assert _rows(store.read(name)) == _rows(Pipeline(spark, scratch)[name]) == _rows(spark.table(f"mart.{name}"))
 
 
-def test_annual_stream_follows_rewritten_and_added_files(spark, sf001, scratch):
+def test_refresh_stopped_around_a_commit_neither_loses_nor_repeats_rows(spark, sf001, scratch, monkeypatch):
+    raw = RawTables(spark, sf001)["dof_asignaciones"]
+    table = _raw_folder(spark, sf001, scratch)
+    raw.repartition(4).write.parquet(table)
+    store, name = TableStore(spark, f"{scratch}/marts"), stream.ANNUAL_FACT
+    stored, calls = TableStore._store, []
+
+    def stop(after):
+        def store_then_stop(self, *args):
+            calls.append(after)
+            count = stored(self, *args) if after else 0
+            if len(calls) == 3 or not after:
+                raise Stop(name)
+            return count
+
+        return store_then_stop
+
+    # Stopped once before anything is committed, and once between the commit and the stream's own note of it.
+    for after in (False, True):
+        monkeypatch.setattr(TableStore, "_store", stop(after))
+        with pytest.raises(Exception, match="Stop"):
+            stream.refresh_fact(spark, scratch, store, name, build_id="b", files_per_batch=1)
+    monkeypatch.setattr(TableStore, "_store", stored)
+    stream.refresh_fact(spark, scratch, store, name, build_id="b", files_per_batch=1)
+    assert len(store.parts(name)) == 4
+    assert _rows(store.read(name)) == _rows(stream.valid_annual_rows(raw)) == _rows(spark.table(f"mart.{name}"))
+
+
+def test_rewritten_files_start_the_fact_anew(spark, sf001, scratch):
     raw = RawTables(spark, sf001)["dof_asignaciones"]
     table = f"{scratch}/raw/dof_asignaciones.parquet"
     expected = lambda rows: _rows(stream.valid_annual_rows(rows))
     raw.where("id % 3 = 0").write.parquet(table)
-    first = _rows(stream.annual_fact_from_stream(spark, f"{scratch}/raw"))
-    assert first == expected(raw.where("id % 3 = 0"))
+    assert _rows(stream.annual_fact_from_stream(spark, f"{scratch}/raw")) == expected(raw.where("id % 3 = 0"))
     raw.where("id % 3 = 1").write.mode("overwrite").parquet(table)
     assert _rows(stream.annual_fact_from_stream(spark, f"{scratch}/raw")) == expected(raw.where("id % 3 = 1"))
     raw.where("id % 3 <> 1").write.mode("append").parquet(table)
     for _ in range(2):
         assert _rows(stream.annual_fact_from_stream(spark, f"{scratch}/raw")) == expected(raw)
+
+
+def test_sql_joins_a_stored_mart_with_a_view_that_sees_new_files(spark, sf001, scratch):
+    raw = RawTables(spark, sf001)["dof_asignaciones"]
+    table = _raw_folder(spark, sf001, scratch)
+    raw.where("anio = 2024").write.parquet(table)
+    store = TableStore(spark, f"{scratch}/marts")
+    states = Pipeline(spark, scratch)["dim_entidades"]
+    store.write(states, "dim_entidades", "b", comments={"cve_ent": "the state's 'code' \\ `two` digits"})
+    store.publish()
+    publish_views(spark, scratch)
+    query = "SELECT count(*) FROM int_dof__asignaciones a JOIN mart.dim_entidades e ON e.cve_ent = a.cve_ent"
+    valid = stream.valid_annual_rows(raw)
+    assert spark.sql(query).first()[0] == valid.where("anio = 2024").count()
+    raw.where("anio <> 2024").write.mode("append").parquet(table)
+    assert spark.sql(query).first()[0] == valid.count()
+    assert spark.catalog.listColumns("mart.dim_entidades")[0].description == "the state's 'code' \\ `two` digits"
+    # The name follows the next version of the table.
+    store.write(states.where("cve_ent = '09'"), "dim_entidades", "c")
+    store.publish()
+    assert spark.table("mart.dim_entidades").count() == 1
+
+
+def test_views_hold_the_rows_of_their_models(spark, sf001):
+    odd = os.path.join(os.path.dirname(sf001), "odd")
+    for folder in (sf001, odd) if os.path.isdir(odd) else (sf001,):
+        models = Pipeline(spark, folder)
+        for name in publish_views(spark, folder):
+            view = spark.table(name)
+            assert view.dtypes == models[name].dtypes
+            assert view.exceptAll(models[name]).isEmpty() and models[name].exceptAll(view).isEmpty(), name
+
+
+def test_a_dominant_key_is_spread_over_several_files(spark, scratch, request):
+    # So few rows would otherwise be put into one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    rows = spark.range(20_000).select((F.col("id") % 10 == 0).cast("int").alias("key"), "id")
+    store = TableStore(spark, scratch)
+    store.write(rows, "facts", "b", layout=Layout(cluster_by=("key",), sort_by=("key",)))
+    sizes = [r["count"] for r in store.read("facts").groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
