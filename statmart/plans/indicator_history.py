@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statmart.plans.layouts import LAYOUTS
-from statmart.plans.models import Pipeline
+from statmart.plans.models import MODELS_SQL, Pipeline
 from statmart.sources.store import TableStore, warehouse_root
 
 HISTORY_TABLE = "indicator_history"
@@ -46,3 +46,22 @@ def stored_history(spark: SparkSession, location: str) -> DataFrame:
     store.write(indicator_versions(ce.union(cp)), HISTORY_TABLE, "history", "mart", LAYOUTS[HISTORY_TABLE])
     store.publish([HISTORY_TABLE])
     return store.read(HISTORY_TABLE)
+
+
+# Reference SQL (DuckDB): an entry goes on where the edition right before has an equal one.
+INDICATOR_HISTORY_SQL = (
+    MODELS_SQL
+    + """, entries AS (SELECT 'ce' AS source, * FROM stg_ce__diccionarios UNION ALL SELECT 'cp', * FROM stg_cp__diccionarios),
+editions AS (SELECT source, anio, lag(anio) OVER w AS previous, lead(anio) OVER w AS next
+             FROM (SELECT DISTINCT source, anio FROM entries) WINDOW w AS (PARTITION BY source ORDER BY anio)),
+chosen AS (SELECT source, anio, nombre_columna, descripcion, tipo_dato FROM entries WHERE nombre_columna IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY source, anio, nombre_columna ORDER BY descripcion, tipo_dato NULLS LAST) = 1),
+runs AS (
+    SELECT c.*, e.next, sum(CASE WHEN p.anio IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY c.source, c.nombre_columna ORDER BY c.anio) AS run
+    FROM chosen c JOIN editions e USING (source, anio)
+    LEFT JOIN chosen p ON p.source = c.source AND p.nombre_columna = c.nombre_columna AND p.anio = e.previous
+         AND p.descripcion = c.descripcion AND p.tipo_dato IS NOT DISTINCT FROM c.tipo_dato)
+SELECT source, nombre_columna, any_value(descripcion) AS descripcion, any_value(tipo_dato) AS tipo_dato, min(anio) AS valid_from,
+       arg_max_null(next, anio) AS valid_to, arg_max_null(next, anio) IS NULL AS is_current
+FROM runs GROUP BY source, nombre_columna, run"""
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statmart.functions.names import comparable_name
 from statmart.operators.lookups import bounded
-from statmart.plans.models import Pipeline
+from statmart.plans.models import MODELS_SQL, Pipeline
 from statmart.plans.staging import state_alias_table
 
 
@@ -29,3 +29,18 @@ def recovered_allocations(spark: SparkSession, location: str) -> DataFrame:
     return found.dropDuplicates(["id_fuente"]).select(
         "id_fuente", "anio", "ramo", "anexo", "fondo", "entidad_original", "cve_ent", "nombre_entidad", "anual"
     )
+
+
+_COMPARABLE = "trim(regexp_replace(strip_accents(lower(replace({}, '*', ''))), '[\\s\\p{{Z}}]+', ' ', 'g'))"
+# Reference SQL (DuckDB).
+RECOVERED_ALLOCATIONS_SQL = (
+    MODELS_SQL
+    + f""", names AS (
+    SELECT {_COMPARABLE.format("nombre")} AS nombre, min(cve_ent) AS cve_ent
+    FROM (SELECT nombre_entidad AS nombre, cve_ent FROM dim_entidades UNION ALL SELECT nombre_normalizado, cve_ent FROM state_aliases)
+    GROUP BY 1 HAVING count(DISTINCT cve_ent) = 1)
+SELECT DISTINCT ON (id_fuente) id_fuente, anio, ramo, anexo, fondo, entidad_original, n.cve_ent, e.nombre_entidad, anual
+FROM stg_dof__asignaciones s JOIN names n ON n.nombre = {_COMPARABLE.format("entidad_original")}
+LEFT JOIN (SELECT cve_ent, min(nombre_entidad) AS nombre_entidad FROM dim_entidades GROUP BY 1) e ON e.cve_ent = n.cve_ent
+WHERE s.cve_ent IS NULL AND NOT es_total AND NOT es_consolidado"""
+)

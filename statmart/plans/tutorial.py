@@ -73,8 +73,8 @@ def tutorial_monthly_budget(spark: SparkSession, location: str) -> DataFrame:
     return long.select(*ids, "mes_nombre", month_number("mes_nombre").cast("int").alias("mes_numero"), "monto")
 
 
-def tutorial_indicator_dimension(spark: SparkSession, location: str) -> DataFrame:
-    """Indicator dimension over the raw dictionary, key indicators from the seed table.
+def tutorial_indicator_dimension(spark: SparkSession, location: str, seed: DataFrame | None = None) -> DataFrame:
+    """Indicator dimension over the raw dictionary, key indicators from ``seed`` or else from the stored table.
 
     The raw names are filtered case-sensitively and untrimmed, lower-cased with their
     padding, and the short name stops at '(' only.
@@ -84,7 +84,7 @@ def tutorial_indicator_dimension(spark: SparkSession, location: str) -> DataFram
     entries = dictionary.where(
         F.col("nombre_columna").isNotNull() & ~F.col("nombre_columna").isin(list(TUTORIAL_DICTIONARY_EXCLUDED))
     ).select(F.lower("nombre_columna").alias("nombre_columna"), "descripcion", "tipo_dato", "anio")
-    seed = raw["indicadores_clave"]
+    seed = raw["indicadores_clave"] if seed is None else seed
     keys = seed.where(F.col("es_clave")).select("nombre_columna")
     return marts.economic_indicator_dimension(entries, keys, short_name_stops="(")
 
