@@ -37,7 +37,7 @@ COMPONENTS = BANDS * BAND_SIZE
 # Signatures of two bags of similarity 0.8 agree in fewer components with a probability of 1 in 300,000.
 LEAST_AGREEING = 46
 # Bytes of bags on each side of a cell, in which the members of a bucket are compared.
-CELL_BYTES = 2**19
+CELL_BYTES = 2**22
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 2**64)
@@ -138,13 +138,39 @@ def bag_signatures(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, n:
     return first_at.reshape(n, components)
 
 
+def _fingerprints(entries: np.ndarray, sizes: np.ndarray) -> list[int | None]:
+    """A number for each bag from hashes of its entries, the same for equal bags; None for an empty one."""
+    ends = np.cumsum(sizes)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_mixed(entries))])
+    prints = _mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+    return [int(p) if size else None for p, size in zip(prints, sizes, strict=True)]
+
+
+def bags(texts: list[str | None]) -> dict[str, object]:
+    """Of each text: a fingerprint of its words, and its bag of word runs.
+
+    The bag holds a sorted 32-bit hash for every occurrence: the second occurrence of a run has another
+    one than the first, so that bags can be compared as sets. A text without words has no fingerprint.
+    """
+    return _bags(*run_counts(texts), len(texts))
+
+
+def _bags(owner: np.ndarray, items: np.ndarray, counts: np.ndarray, n: int) -> dict[str, object]:
+    each = np.repeat(np.arange(len(items)), counts)
+    occurrence = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
+    entries = _mixed(items[each] + occurrence.astype(np.uint64) * np.uint64(_ODD))
+    keys = np.sort(owner[each].astype(np.uint64) << np.uint64(32) | entries >> np.uint64(32))
+    hashes = (keys & np.uint64(2**32 - 1)).astype(np.uint32)
+    sizes = np.bincount(owner, counts, n).astype(np.int64)
+    ends = np.cumsum(sizes)
+    return {"node": _fingerprints(entries, sizes), "bag": [hashes[end - size : end].tobytes() for end, size in zip(ends, sizes, strict=True)]}
+
+
 def sketch(texts: list[str | None]) -> dict[str, object]:
-    """Of each text: a fingerprint of its words, its bands, its marks, and its bag of word runs.
+    """Of each text: the fingerprint and length of its bag, its bands, and its marks.
 
-    The fingerprint is the same for texts with the same bag. The bag holds a sorted 32-bit
-    hash for every occurrence: the second occurrence of a run has another one than the first,
-    so that bags can be compared as sets. A text without words has no fingerprint and no bands.
-    The marks are a byte for each component of the signature.
+    A text without words has no fingerprint and no bands. The marks are a byte for each component of
+    the signature.
     """
     owner, items, counts = run_counts(texts)
     n = len(texts)
@@ -153,20 +179,12 @@ def sketch(texts: list[str | None]) -> dict[str, object]:
     for column in range(BAND_SIZE):
         bands = _mixed(bands * np.uint64(_ODD) + values[:, :, column])
     marks = (_mixed(values) >> np.uint64(56)).astype(np.uint8)
-    each = np.repeat(np.arange(len(items)), counts)
-    occurrence = np.arange(len(each)) - np.repeat(np.cumsum(counts) - counts, counts)
-    entries = _mixed(items[each] + occurrence.astype(np.uint64) * np.uint64(_ODD))
-    keys = np.sort(owner[each].astype(np.uint64) << np.uint64(32) | entries >> np.uint64(32))
-    bags = (keys & np.uint64(2**32 - 1)).astype(np.uint32)
-    sizes = np.bincount(owner, counts, n).astype(np.int64)
-    ends = np.cumsum(sizes)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_mixed(entries))])
-    prints = _mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+    found = _bags(owner, items, counts, n)
     return {
-        "node": [int(p) if size else None for p, size in zip(prints, sizes, strict=True)],
-        "bands": [row if size else None for row, size in zip(bands.view(np.int64), sizes, strict=True)],
+        "node": found["node"],
+        "bytes": [len(bag) for bag in found["bag"]],
+        "bands": [row if node is not None else None for row, node in zip(bands.view(np.int64), found["node"], strict=True)],
         "marks": [row.tobytes() for row in marks],
-        "bag": [bags[end - size : end].tobytes() for end, size in zip(ends, sizes, strict=True)],
     }
 
 
@@ -319,14 +337,18 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         raise ValueError(f"least must be at least {LEAST_SIMILARITY}, as less similar documents may share no band: {least}")
     spark = docs.sparkSession
     path = f"{shared_dir(spark)}/sketches-{uuid.uuid4().hex}"
-    per_document(docs, [F.col(doc_id).alias("id")], text, "node long, bands array<long>, marks binary, bag binary", sketch).write.parquet(path)
+    per_document(docs, [F.col(doc_id).alias("id")], text, "node long, bytes long, bands array<long>, marks binary", sketch).write.parquet(path)
     sketches = spark.read.parquet(path)
     known = sketches.where(F.col("node").isNotNull())
-    places = known.select("node", "bands", F.octet_length("bag").alias("bytes")).dropDuplicates(["node"]).select("node", "bytes", F.explode("bands").alias("bucket"))
+    places = known.select("node", "bands", "bytes").dropDuplicates(["node"]).select("node", "bytes", F.explode("bands").alias("bucket"))
     shared = places.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = cut_lineage(places.join(shared.select("bucket", "first"), "bucket"))
-    contested = members.select("node").distinct()
-    nodes = cut_lineage(known.select("node", "bands", "marks", "bag").join(contested, "node", "left_semi").dropDuplicates(["node"]))
+    contested = known.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "id", "bands", "marks")
+    # Few texts meet another one in a bucket; only their bags are needed, so only these are made and moved.
+    wanted = contested.select(F.col("id").alias("wanted")).distinct()
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+    held = per_document(texts, [], "text", "node long, bag binary", bags).dropDuplicates(["node"])
+    nodes = cut_lineage(contested.drop("id").join(held, "node"))
     nearest = members.where("node != first").groupBy("node", "first").count().select(F.col("first").alias("a"), F.col("node").alias("b"))
     links = _verified(nearest, nodes, least)
     cells = _cells(members, connected_classes(links), cell_bytes).join(nodes, "node")
