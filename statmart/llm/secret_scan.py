@@ -102,7 +102,9 @@ def scan_secrets(docs: DataFrame, text: str = "text", name: str = "secrets") ->
     """
     whole = F.col(text).cast("string")
     assigned = F.regexp_extract_all(whole, F.lit(ASSIGNMENT), F.lit(2))
-    assign = F.filter(_spans(whole, ASSIGNMENT, "assign"), lambda x, i: F.length(F.element_at(assigned, i + 1)) >= LEAST_ASSIGNED)
+    # Zipped, as inside a lambda the matches would be looked up anew for each of them.
+    pairs = F.arrays_zip(_spans(whole, ASSIGNMENT, "assign").alias("span"), assigned.alias("value"))
+    assign = F.transform(F.filter(pairs, lambda x: F.length(x["value"]) >= LEAST_ASSIGNED), lambda x: x["span"])
     found = [F.when(whole.rlike("(?i)passw|secret|token|api_?key"), assign)]
     found += [F.when(whole.rlike(pattern), _spans(whole, pattern, kind)) for kind, pattern in PATTERNS.items()]
     known = F.array_sort(F.concat(*[F.coalesce(spans, _none()) for spans in found]))
@@ -124,15 +126,16 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
     """``docs`` with each secret in the text replaced by ``mark``; other columns and rows stay."""
     name = unused_name(docs, "secrets")
     whole = F.col(text)
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("out"))
+    start = F.struct(F.lit(1).alias("at"), F.expr("cast(array() AS array<string>)").alias("out"))
 
     def step(done: Column, x: Column) -> Column:
         # Secrets may overlap: what an earlier one has covered is not written again.
         gap = F.substring(whole, done["at"], F.greatest(x["start"] + 1 - done["at"], F.lit(0)))
-        new = F.when(x["end"] + 1 > done["at"], F.concat(done["out"], gap, F.when(x["start"] + 1 >= done["at"], F.lit(mark)).otherwise(F.lit("")))).otherwise(done["out"])
+        shown = F.when(x["start"] + 1 >= done["at"], F.lit(mark)).otherwise(F.lit(""))
+        new = F.when(x["end"] + 1 > done["at"], F.concat(done["out"], F.array(gap, shown))).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], x["end"] + 1).alias("at"), new.alias("out"))
 
-    clean = F.aggregate(name, start, step, lambda done: F.concat(done["out"], F.substring(whole, done["at"], F.length(whole))))
+    clean = F.aggregate(name, start, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(whole, done["at"], F.length(whole))))
     return scan_secrets(docs, text, name).withColumn(text, F.when(F.size(name) > 0, clean).otherwise(whole)).drop(name)
 
 

@@ -54,13 +54,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, keep: Sequence[str], url: st
     host fits no rule. Each distinct URL is judged once, whatever the number of its pages.
     """
     rules = rules.where(F.col("rule").contains("/")).groupBy("rule").agg(F.max("verdict").alias("verdict"))
-    # The lengths of the rules' paths say which starts of a path can match at all.
-    cut = F.length(F.substring_index("rule", "/", 1))
-    lengths = sorted(row[0] for row in rules.select(F.length("rule") - cut).distinct().collect())
+    # The rules' numbers of labels and lengths of paths say which ends of a host and starts of a path can match at all.
+    host = F.substring_index("rule", "/", 1)
+    sizes = rules.select(F.size(F.split(host, r"\.")), F.length("rule") - F.length(host)).distinct().collect()
+    labels, lengths = (sorted(set(side)) for side in zip(*sizes, strict=True)) if sizes else ([], [])
     source = pages.select(*keep, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     urls = source.select("host", "path").where((F.col("host") != "") & F.col("path").startswith("/")).distinct()
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels))))
+    suffixes = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in labels]).cast("array<string>"))
     starts = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"), lambda n: n <= F.length("path"))
     prefixes = F.transform(starts, lambda n: F.substring(F.col("path"), F.lit(1), n))
     expanded = urls.withColumn("suffix", F.explode(suffixes)).withColumn("prefix", F.explode(prefixes))
