@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statmart.domain import CE_GEO_LEVELS, CP_GEO_LEVELS, MONTHS, SCIAN_LEVELS
 from statmart.operators.quality import (
@@ -21,6 +22,7 @@ from statmart.operators.quality import (
     union_all,
 )
 from statmart.plans.models import MODELS_SQL, Pipeline
+from statmart.session import shared_dir
 
 
 def _nn(table: str, *cols: str, severity: str = "error") -> list[Check]:
@@ -104,18 +106,32 @@ def checks_for(table: str) -> list[Check]:
     return [c for c in DECLARED_CHECKS if c.table == table]
 
 
-def quality_suite(spark: SparkSession, location: str, tables: Callable[[str], DataFrame] | None = None) -> DataFrame:
+def keep_population_totals(p: Pipeline) -> None:
+    """Let the models after the staged population census read the published totals only, stored once.
+
+    States and municipalities are a small slice of by far the largest table, and many models read it.
+    """
+    shared_dir(p.spark)  # registers a checkpoint folder where the session has none
+    totals = p["stg_cp__datos"].where(F.col("nivel_geografico").isin("entidad", "municipio"))
+    p.use("stg_cp__datos", totals.checkpoint())
+
+
+def quality_suite(spark: SparkSession, location: str, pipeline: Pipeline | None = None) -> DataFrame:
     """Run all 82 checks over the models built from the raw sources at ``location``.
 
-    The checks run when this is called; the result holds one row per check.
+    The checks run when this is called; the result holds one row per check. The population census is
+    read twice: for the checks of its staged rows, and for the totals that all other checks use.
     """
-    get = tables or Pipeline(spark, location).__getitem__
-    return evaluate_checks(spark, get, DECLARED_CHECKS)
+    p = pipeline or Pipeline(spark, location)
+    staged = evaluate_checks(spark, p.__getitem__, checks_for("stg_cp__datos"))
+    keep_population_totals(p)
+    return staged.union(evaluate_checks(spark, p.__getitem__, [c for c in DECLARED_CHECKS if c.table != "stg_cp__datos"]))
 
 
 def duplicate_keys_report(spark: SparkSession, location: str) -> DataFrame:
     """Values that break each declared uniqueness check, with how often they occur."""
     p = Pipeline(spark, location)
+    keep_population_totals(p)
     return union_all([duplicate_values(p[c.table], c.table, c.column) for c in DECLARED_CHECKS if c.kind == UNIQUE])
 
 
@@ -128,6 +144,7 @@ def unexpected_values_report(spark: SparkSession, location: str) -> DataFrame:
 def orphan_keys_report(spark: SparkSession, location: str) -> DataFrame:
     """Child key values with no parent for each declared relationship."""
     p = Pipeline(spark, location)
+    keep_population_totals(p)
     return union_all(
         [orphan_values(p[c.table], p[c.parent[0]], c.table, c.column, c.parent[1]) for c in DECLARED_CHECKS if c.kind == RELATIONSHIPS]
     )

@@ -16,6 +16,9 @@ from statmart.operators.quality import (
     run_checks,
     unexpected_values,
 )
+from statmart.plans.checks import quality_suite
+from statmart.plans.models import Pipeline
+from statmart.sources.raw import RawTables
 
 
 def test_lookup_keeps_unmatched_and_null_keys(spark):
@@ -100,3 +103,19 @@ def test_reports_list_offending_values(spark):
     assert [(r.value, r.occurrences) for r in odd] == [("Enero", 1)]
     orphans = orphan_values(t["child"], t["parent"], "child", "cve", "cve").collect()
     assert [(r.value, r.orphan_rows) for r in orphans] == [("99", 1)]
+
+
+def test_the_check_suite_reads_the_population_census_a_few_times_at_most(spark, sf001):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raw = RawTables(spark, sf001)
+    census = raw["cp_datos"]
+    raw._tables["cp_datos"] = census.mapInArrow(counted, census.schema)
+    results = quality_suite(spark, sf001, Pipeline(spark, sf001, raw))
+    assert results.count() == 82
+    assert 0 < read.value <= 4 * census.count()
