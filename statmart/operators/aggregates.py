@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,15 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def distinct_options(df: DataFrame, options: Mapping[str, Column]) -> DataFrame:
+    """Distinct non-NULL values of several expressions as (``filter_name``, ``option_value``) rows.
+
+    The input is read once: each row yields one pair per expression, with the value as text.
+    """
+    pairs = [F.struct(F.lit(name).alias("filter_name"), value.cast("string").alias("option_value")) for name, value in options.items()]
+    return df.select(F.inline(F.array(*pairs))).where(F.col("option_value").isNotNull()).distinct()
+
+
 def total(df: DataFrame, metric: str, name: str) -> DataFrame:
     """One-row global sum; NULL when no row is kept."""
     return df.agg(F.sum(metric).cast("double").alias(name))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from statmart.domain import CE_INDICATORS
 from statmart.functions.codes import level_label, levels_for_labels
-from statmart.operators.aggregates import aggregate, ordered_text, total
+from statmart.operators.aggregates import aggregate, distinct_options, ordered_text, total
 from statmart.operators.lookups import lookup
 from statmart.operators.ordering import page, top_k
 from statmart.operators.reshape import any_not_null, pass_through, unpivot_columns
@@ -259,41 +259,34 @@ def filter_options(
 ) -> DataFrame:
     """Options of each census filter, child filters narrowed by their parent's selection.
 
-    Computed from the wide fact without unpivoting: a fact row appears in the long view
-    when any indicator is set, and an indicator's short name is offered when any row
-    holds a value for it (one pass of 98 counts).
+    Computed in one pass over the wide fact, without unpivoting: rows are reduced to distinct
+    combinations of the other filters, each with the set of indicators that have a value there.
     """
     p = Pipeline(spark, location)
-    fact = p["fct_censo_economico"].where(any_not_null(CE_INDICATORS))
-    base = labelled_fact(p, NO_SELECTION, list(CE_INDICATORS)).where(any_not_null(CE_INDICATORS))
-    base = base.select(
-        "anio", "nivel_geografico", "nombre_entidad", "nombre_municipio", level_label("nivel_scian").alias("nivel_scian"), "descripcion_sector"
+    keys = ["anio", "nivel_geografico", "nombre_entidad", "nombre_municipio", "nivel_scian", "descripcion_sector"]
+    fact = labelled_fact(p, NO_SELECTION, list(CE_INDICATORS)).where(any_not_null(CE_INDICATORS)).withColumn("nivel_scian", level_label("nivel_scian"))
+    # Sets of up to 60 indicators as the bits of a number.
+    sets = [list(CE_INDICATORS)[i : i + 60] for i in range(0, len(CE_INDICATORS), 60)]
+    present = [F.expr("bit_or(" + " + ".join(f"IF({c} IS NULL, 0L, {1 << i}L)" for i, c in enumerate(names)) + ")") for names in sets]
+    combinations = fact.groupBy(*keys).agg(*[bits.alias(f"present_{i}") for i, bits in enumerate(present)])
+
+    options = {name: F.col(name) for name in keys}
+    if nivel_geografico:
+        options["nombre_entidad"] = F.when(F.col("nivel_geografico").isin(list(nivel_geografico)), F.col("nombre_entidad"))
+    if nombre_entidad:
+        options["nombre_municipio"] = F.when(F.col("nombre_entidad").isin(list(nombre_entidad)), F.col("nombre_municipio"))
+    for number, names in enumerate(sets):
+        for i, name in enumerate(names):
+            options[name] = F.when(F.col(f"present_{number}").bitwiseAND(1 << i) != 0, F.lit(name))
+    found = distinct_options(combinations, options)
+    # An indicator is offered by its short name, which several may share.
+    labelled = lookup(found, p["dim_ce_indicadores"], [("filter_name", "nombre_columna")], [("descripcion_corta", "short_name")])
+    is_indicator = ~F.col("filter_name").isin(keys)
+    named = labelled.select(
+        F.when(is_indicator, "descripcion_corta").otherwise(F.col("filter_name")).alias("filter_name"),
+        F.when(is_indicator, F.col("short_name")).otherwise(F.col("option_value")).alias("option_value"),
     )
-    parts = []
-
-    def options(df: DataFrame, name: str) -> DataFrame:
-        return (
-            df.where(F.col(name).isNotNull())
-            .select(F.lit(name).alias("filter_name"), F.col(name).cast("string").alias("option_value"))
-            .distinct()
-        )
-
-    parts.append(options(base, "anio"))
-    parts.append(options(base, "nivel_geografico"))
-    ent_src = base.where(F.col("nivel_geografico").isin(list(nivel_geografico))) if nivel_geografico else base
-    parts.append(options(ent_src, "nombre_entidad"))
-    counts = fact.agg(*[F.count(c).alias(c) for c in CE_INDICATORS])
-    present = unpivot_columns(counts, [], list(CE_INDICATORS), "indicador", "n", value_type="bigint").where(F.col("n") > 0)
-    labels = lookup(present, p["dim_ce_indicadores"], [("indicador", "nombre_columna")], [("descripcion_corta", "descripcion_corta")])
-    parts.append(options(labels, "descripcion_corta"))
-    parts.append(options(base, "nivel_scian"))
-    mun_src = base.where(F.col("nombre_entidad").isin(list(nombre_entidad))) if nombre_entidad else base
-    parts.append(options(mun_src, "nombre_municipio"))
-    parts.append(options(base, "descripcion_sector"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return named.where(F.col("option_value").isNotNull()).distinct()
 
 
 def value_added_by_sector(spark: SparkSession, location: str, year: int = 2024) -> DataFrame:
