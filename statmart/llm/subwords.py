@@ -3,7 +3,8 @@
 A word starts as single characters. All adjacent pairs that form a piece of the vocabulary
 wait in an agenda; the pair with the best score is merged, and its new neighbours join the
 agenda, until no pair is left. The agendas of all words of a batch are the rows of one array,
-so that each step merges the best pair of every word. Characters without a piece become bytes.
+so that each step merges the best pair of every word. Very long words, as in text without
+spaces, have a heap each instead. Characters without a piece become bytes.
 
 No piece holds a word boundary after other characters, so words never influence each other:
 each distinct word is encoded once and remembered. The ``sentencepiece`` library encodes and
@@ -16,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,10 @@ from pyspark.sql import functions as F
 from statmart.llm.batches import per_document, read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
-# Words remembered by a worker, about 250 bytes each. It forgets all of them beyond this number.
+# Words remembered by a worker, about 250 bytes each and at most twice as much. It forgets all of them beyond this number.
 REMEMBERED_WORDS = 600_000
+# Longer words have their own agenda, and are forgotten after their batch.
+LONG_WORD = 50
 # New words that the library encodes as one text to check them.
 CHECKED_TOGETHER = 100
 LEAD = "a"  # a first word before them, as the library treats the start of a text differently
@@ -73,7 +77,8 @@ class SubwordCodec:
                     pairs.append((*sides, -library.get_score(i), i))
         self.first_free = len(self.symbols) + len(special)
         ranks = {score: rank for rank, score in enumerate(sorted({score for *_, score, _ in pairs}))}  # 0: the best
-        self._store({left << 32 | right: (ranks[score], piece) for left, right, score, piece in pairs})
+        self.pairs = {left << 32 | right: (ranks[score], piece) for left, right, score, piece in pairs}
+        self._store(self.pairs)
 
     def _store(self, pairs: dict[int, tuple[int, int]]) -> None:
         """Put the rank and piece of each pair into an open hash table that arrays can be looked up in."""
@@ -105,13 +110,13 @@ class SubwordCodec:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of words, whose leading spaces are written as ``▁``."""
-        found: list[list[int]] = [[]] * len(words)
-        by_length = sorted(range(len(words)), key=lambda k: len(words[k]))
+        found = [self._merge_long(word) if len(word) > LONG_WORD else [] for word in words]
+        by_length = sorted((k for k, word in enumerate(words) if len(word) <= LONG_WORD), key=lambda k: len(words[k]))
         start = 0
-        while start < len(words):  # groups of similar lengths, so that rows are filled well
+        while start < len(by_length):  # groups of similar lengths, so that rows are filled well
             end = start + 1
             longest = 2 * len(words[by_length[start]]) + 4
-            while end < len(words) and len(words[by_length[end]]) <= longest:
+            while end < len(by_length) and len(words[by_length[end]]) <= longest:
                 end += 1
             group = by_length[start:end]
             for k, ids in zip(group, self._merge([words[k] for k in group]), strict=True):
@@ -119,6 +124,33 @@ class SubwordCodec:
             start = end
         return found
 
+    def _merge_long(self, word: str) -> list[int]:
+        """Ids of one word, in time that grows little faster than its length."""
+        unknown: dict[str, int] = {}
+        symbols = [self.symbols[c] if c in self.symbols else unknown.setdefault(c, self.first_free + len(unknown)) for c in word]
+        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        slots = self._find(np.array(symbols[:-1]), np.array(symbols[1:]))
+        ranks, pieces = self.ranks[slots].tolist(), self.merged[slots].tolist()
+        # Rank and place of a pair, and the pair itself: it is out of date once a half has been merged.
+        agenda = [(ranks[at], at, symbols[at], symbols[at + 1], pieces[at]) for at in range(len(ranks)) if ranks[at] < NO_PAIR]
+        heapify(agenda)
+        while agenda:
+            _, at, left, right, piece = heappop(agenda)
+            other = after[at]
+            if symbols[at] != left or other >= len(symbols) or symbols[other] != right:
+                continue
+            symbols[at], symbols[other] = piece, -1
+            after[at] = after[other]
+            if after[at] < len(symbols):
+                before[after[at]] = at
+            for first in (before[at], at):
+                second = after[first] if first >= 0 else len(symbols)
+                if second < len(symbols) and (pair := self.pairs.get(symbols[first] << 32 | symbols[second])):
+                    heappush(agenda, (pair[0], first, symbols[first], symbols[second], pair[1]))
+        numbers = {c: self.symbols[c] if c in self.symbols else unknown[c] for c in set(word)}
+        plain = {number: [self.byte_ids[b] for b in c.encode()] for c, number in numbers.items() if number >= len(self.pieces)}
+        return [i for s in symbols if s >= 0 for i in plain.get(s, (s,))]
+
     def _merge(self, words: list[str]) -> list[list[int]]:
         text = "".join(words)
         chars = set(text)
@@ -206,9 +238,13 @@ class SubwordCodec:
             new = words
         corrected = self.learn(list(new)) if new else 0
         ids = [",".join(map(self.written.__getitem__, found)) for found in split]
+        long = [word for word in new if len(word) > LONG_WORD]
         decoded = [(text or "").replace(SPACE, " ") for text in texts]
         if not words.isdisjoint(self.changed):
             decoded = ["".join([self.changed.get(w) or w.replace(SPACE, " ") for w in found])[1:] for found in split]
+        for word in long:
+            del self.written[word]
+            self.changed.pop(word, None)
         return {
             "n_tokens": [text.count(",") + 1 if text else 0 for text in ids],
             "ids": ids,
