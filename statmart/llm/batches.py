@@ -58,7 +58,9 @@ def per_document(
             texts = batch.column(len(kept)).to_pylist()
             for start, end in grouped(texts):
                 found = function(texts[start:end])
-                columns = [batch.column(i).slice(start, end - start).cast(arrow.field(i).type) for i in range(len(kept))]
+                columns = [batch.column(i).slice(start, end - start) for i in range(len(kept))]
+                # Only where needed: Arrow refuses to cast a NULL struct whose fields can't be NULL, even to its own type.
+                columns = [c if c.type == arrow.field(i).type else c.cast(arrow.field(i).type) for i, c in enumerate(columns)]
                 columns += [pa.array(found[f.name], type=arrow.field(f.name).type) for f in added.fields]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 

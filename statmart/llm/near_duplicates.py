@@ -362,17 +362,19 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each class of near duplicates: the one with the smallest id.
 
-    Rows without an id are all kept. Of several rows with the kept id one stays.
+    Rows without an id are all kept, and so are texts without words, once for each id. One id with
+    different texts counts as different documents. Of several rows with the kept id and text one stays.
     """
-    classes = cut_lineage(duplicate_classes(docs, doc_id, text))
-    gone = unused_name(docs, "gone")
+    key, gone = unused_name(docs, "key"), unused_name(docs, "gone")
+    keyed = docs.withColumn(key, F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))))
+    classes = cut_lineage(duplicate_classes(keyed, key, text))
     removed = classes.where("doc_id != class_id").select(F.col("doc_id").alias(gone)).distinct()
-    kept = docs.join(removed, F.col(doc_id) == F.col(gone), "left_anti")
+    kept = keyed.join(removed, F.col(key) == F.col(gone), "left_anti")
     repeated = classes.where("doc_id = class_id").groupBy(F.col("doc_id").alias(gone)).count().where("count > 1").select(gone)
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, F.col(doc_id) == F.col(gone), "left_semi").dropDuplicates([doc_id])
-    return kept.join(repeated, F.col(doc_id) == F.col(gone), "left_anti").unionByName(again)
+    if not repeated.isEmpty():
+        again = kept.join(repeated, F.col(key) == F.col(gone), "left_semi").dropDuplicates([key])
+        kept = kept.join(repeated, F.col(key) == F.col(gone), "left_anti").unionByName(again)
+    return kept.drop(key)
 
 
 def document_duplicates(spark: SparkSession, location: str) -> DataFrame:
