@@ -80,17 +80,6 @@ def bucket_of(key: str | Column, buckets: int) -> Column:
     return F.crc32((F.col(key) if isinstance(key, str) else key).cast("string").cast("binary")) % buckets
 
 
-def smallest_draws(df: DataFrame, limit: int, ties: Sequence[str] = (), draw: str = "draw") -> DataFrame:
-    """The ``limit`` rows with the smallest ``draw``, a 64-bit hash; equal ones are ordered by ``ties``.
-
-    Rows that can't be among them are dropped where they are, so that about twice the limit is
-    sorted in the end, however many tasks hold the rows. Fewer rows may be left where most draws are equal.
-    """
-    share = min(1.0, 2 * limit / max(1, df.count()))
-    bound = min(2**63 - 1, int(2**64 * share) - 2**63)
-    return df.where(F.col(draw) <= bound).orderBy(draw, *ties).limit(limit)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder."""
     shared_dir(df.sparkSession)  # registers a folder where the session has none

@@ -17,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.llm.batches import cut_lineage, per_document, read_table, smallest_draws
-from statmart.llm.boosting import Trees, fit_trees
+from statmart.llm.batches import cut_lineage, per_document, read_table
+from statmart.llm.boosting import Trees, fit_examples
 
 # The exact kinds in the order that they are listed, then those of the proposals.
 KINDS = ("email", "ip", "card", "phone", "address", "number")
 EXACT = KINDS[:4]
-TRAINING_SPANS = 50_000
+# Up to so many spans the trees are fitted in memory, from more of them by jobs over all spans.
+SPANS_IN_MEMORY = 50_000
+# Probabilities are counted in steps of this size.
+STEP = 1e-5
 # Of the training spans above the threshold at least this share must be exact finds or rewritten ones.
 LEAST_PRECISION = 0.9
 LEAST_PROBABILITY = 0.5
@@ -163,37 +166,47 @@ def propose_spans(docs: DataFrame, keep: list, text: str = "text") -> DataFrame:
     return per_document(docs, keep, text, fields, _inspect)
 
 
-def fit_spans(proposed: DataFrame, doc_id: str = "doc_id", limit: int = TRAINING_SPANS) -> tuple[Trees, float]:
+def fit_spans(proposed: DataFrame, doc_id: str = "doc_id", limit: int = SPANS_IN_MEMORY) -> tuple[Trees, float]:
     """Trees for candidate spans and the probability from which a candidate is picked.
 
-    They learn from at most ``limit`` spans, drawn by a hash of their document and place, so
-    that each format has its share of them. Candidates that no exact rule finds may still be
-    personal: a first set of trees tells which ones look like the examples, and these are left
-    out. The threshold is the lowest one of at least 0.5 that keeps the share of personal spans
-    at ``LEAST_PRECISION``.
+    They learn from every span; ``limit`` only says up to how many are fitted in memory.
+    Candidates that no exact rule finds may still be personal: a first set of trees tells which
+    ones look like the examples, and these are left out. The threshold is the lowest one of at
+    least 0.5 that keeps the share of personal spans at ``LEAST_PRECISION``.
     """
     found = proposed.select(F.col(doc_id).alias("id"), F.explode("candidates").alias("c")).where("c.agrees <> 1")
     # The features only tell spans apart that share an id and a place, as in documents without an id.
-    found = found.select(F.xxhash64("id", "c.start", "c.features").alias("draw"), (F.col("c.agrees") == 2).alias("personal"), "c.features")
+    found = found.select(F.xxhash64("id", "c.start", "c.features").alias("draw"), (F.col("c.agrees") == 2).cast("int").alias("label"), "c.features")
     other = proposed.select(F.col(doc_id).alias("id"), F.posexplode("rewritten").alias("place", "features"))
-    other = other.select(F.xxhash64("id", "place", "features").alias("draw"), F.lit(True).alias("personal"), "features")
-    sample = smallest_draws(found.unionByName(other), limit, ["features", "personal"]).toPandas()
-    labels = sample["personal"].to_numpy(float)
-    rows = np.array(sample["features"].tolist(), float).reshape(-1, len(FEATURES))
-    # Half of the rows train the trees, the others calibrate the threshold.
-    half = np.arange(len(rows)) % 2 == 0
-    likely = fit_trees(rows[half], labels[half]).probability(rows)
-    if labels.any():
-        sure = (labels == 1) | (likely < np.quantile(likely[labels == 1], UNCERTAIN))
-        rows, labels, half = rows[sure], labels[sure], half[sure]
-    trees = fit_trees(rows[half], labels[half])
-    chance = trees.probability(rows[~half])
-    order = np.argsort(-chance, kind="stable")
-    right = np.cumsum(labels[~half][order])
-    good = chance[order][(right >= LEAST_PRECISION * np.arange(1, len(order) + 1)) & (chance[order] >= LEAST_PROBABILITY)]
+    other = other.select(F.xxhash64("id", "place", "features").alias("draw"), F.lit(1).alias("label"), "features")
+    # Every second span in the order of the hashes trains the trees, the others calibrate the threshold.
+    ordered = found.unionByName(other).orderBy("draw", "features", "label")
+    spans = cut_lineage(ordered.select("features", "label", (F.monotonically_increasing_id() % 2 == 0).alias("training")))
+    likely = _with_chance(spans, fit_examples(spans.where("training"), limit))
+    least = likely.where("label = 1").agg(F.percentile("chance", F.lit(UNCERTAIN))).first()[0]
+    sure = spans if least is None else likely.where((F.col("label") == 1) | (F.col("chance") < least)).drop("chance")
+    trees = fit_examples(sure.where("training"), limit)
+    chances = _with_chance(sure.where("not training"), trees).where(F.col("chance") >= LEAST_PROBABILITY)
+    counts = sorted(chances.groupBy("chance").agg(F.sum("label"), F.count("*")).collect(), reverse=True)
+    chance, right, every = np.array(counts, float).reshape(-1, 3).T
+    good = chance[right.cumsum() >= LEAST_PRECISION * every.cumsum()]
     return trees, float(good.min()) if len(good) else 1.01
 
 
+def _with_chance(spans: DataFrame, trees: Trees) -> DataFrame:
+    """``spans`` with the probability ``chance`` of their ``features``, rounded down to a ``STEP``."""
+    shared = spans.sparkSession.sparkContext.broadcast(trees)
+
+    @F.pandas_udf("double")
+    def chance(features):
+        import pandas as pd
+
+        rows = np.array(features.tolist(), float).reshape(-1, len(FEATURES))
+        return pd.Series(np.floor(shared.value.probability(rows) / STEP) * STEP)
+
+    return spans.withColumn("chance", chance("features"))
+
+
 def pick_spans(proposed: DataFrame, trees: Trees, threshold: float) -> DataFrame:
     """``proposed`` with the array column ``spans``: the exact ones, then the picked candidates apart from them."""
     shared = proposed.sparkSession.sparkContext.broadcast(trees)
